@@ -273,3 +273,85 @@ def billed_unattended_audit(spark: SparkSession, folder: str) -> DataFrame:
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """A few rows of the treatment fact for a spot check after a build."""
     return _star(spark, folder).fct_treatments.limit(n)
+
+
+# ------------------------------------------------- ingest, build and refresh
+
+
+def _warehouse(spark: SparkSession, purpose: str):
+    from carestar.session import fresh_run_dir
+    from carestar.sources.layers import Warehouse
+    return Warehouse(spark, fresh_run_dir(spark, purpose))
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/extract_lines.parquet")
+
+
+def extract_parse(spark: SparkSession, folder: str) -> DataFrame:
+    from carestar.sources.extracts import extract_parse as parse
+    return parse(_lines(spark, folder))
+
+
+def ingest_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed extracts of ``folder`` into a new warehouse's raw layer."""
+    from carestar.plans.pipeline import ingest_raw_extracts as ingest
+    return ingest(_warehouse(spark, "ingest_raw_extracts"), _lines(spark, folder))
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Attach the raw tables of ``folder``, publish staging, write the six marts."""
+    from carestar.plans.pipeline import attach_raw_folder, build_star_schema as build, publish_staging
+    wh = _warehouse(spark, "build_star_schema")
+    attach_raw_folder(wh, folder)
+    return build(wh, publish_staging(wh))
+
+
+def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    from carestar.plans.pipeline import (attach_raw_folder, build_star_schema as build,
+                                         publish_staging, table_catalog as catalog)
+    wh = _warehouse(spark, "table_catalog")
+    attach_raw_folder(wh, folder)
+    build(wh, publish_staging(wh))
+    return catalog(wh)
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run: the raw tables of ``folder`` as the raw layer, the landed
+    extracts ingested over them, then staging, marts and checks."""
+    from carestar.plans.pipeline import attach_raw_folder, refresh_all as refresh
+    wh = _warehouse(spark, "refresh_all")
+    attach_raw_folder(wh, folder)
+    return refresh(wh, _lines(spark, folder))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """All dashboard tiles, published as one analytics table and read back."""
+    from carestar.plans.dashboard import dashboard_tiles
+    wh = _warehouse(spark, "dashboard_refresh")
+    wh.publish_table(dashboard_tiles(_star(spark, folder)), "analytics", "dashboard_tiles")
+    return wh.table("analytics", "dashboard_tiles")
+
+
+def appointments_upsert(spark: SparkSession, folder: str, loads_per_commit: int = 365) -> DataFrame:
+    """Merge every raw appointment load into a new persistent staged table.
+
+    The backlog is caught up a year of daily loads per commit; the result is
+    the same as one commit per load.
+    """
+    from carestar.session import fresh_run_dir
+    from carestar.streaming.upsert import MergedTable, apply_loads
+    table = MergedTable(spark, fresh_run_dir(spark, "appointments_upsert"))
+    apply_loads(table, _raw(spark, folder).appointments, loads_per_commit)
+    return table.staged()
+
+
+def extract_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed extract lines of ``folder`` to a record sink until caught up."""
+    from carestar.session import fresh_run_dir
+    from carestar.streaming.extract_stream import ingested_records, start_extract_stream
+    run = fresh_run_dir(spark, "extract_stream_ingest")
+    query = start_extract_stream(spark, folder, f"{run}/sink", f"{run}/checkpoint",
+                                 file_glob="extract_lines*.parquet")
+    query.awaitTermination()
+    return ingested_records(spark, f"{run}/sink")

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
-                  app_name: str = "carestar",
+                  app_name: str = "carestar", driver_memory: str = "8g",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A local-mode session configured like the production one.
 
@@ -21,6 +21,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -60,3 +61,11 @@ def run_token() -> str:
 def fresh_run_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/{purpose}/{run_token()}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
