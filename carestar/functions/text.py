@@ -56,9 +56,7 @@ def mask_chars(c: Column | str) -> Column:
     """Replace upper-case letters by X, lower-case by x and digits by n.
 
     Letters without case and every other character stay, so lengths and
-    layout survive and masking twice equals masking once.
+    layout survive.  A second pass changes only the ``n`` of masked digits.
     """
     col = F.col(c) if isinstance(c, str) else c
-    upper_masked = F.regexp_replace(col, r"\p{Lu}", "X")
-    lower_masked = F.regexp_replace(upper_masked, r"\p{Ll}", "x")
-    return F.regexp_replace(lower_masked, r"\p{Nd}", "n")
+    return F.mask(col, upperChar=F.lit("X"), lowerChar=F.lit("x"), digitChar=F.lit("n"))

@@ -28,6 +28,9 @@ from carestar.sources.extracts import LINE_SCHEMA, bind_fields, entity_of, explo
 _MATCHED_SCHEMA = "file_name string, line_number bigint, line string, header string"
 _STATE_SCHEMA = "header string, pending_numbers array<bigint>, pending_lines array<string>"
 
+RECORD_SCHEMA = ("file_name string, line_number bigint, fields map<string,string>, "
+                 "_loaded_at string, _source_file string, entity string")
+
 # Widest header the stream accepts; a wider one stops the query with an error.
 DEFAULT_MAX_COLUMNS = 64
 
@@ -99,11 +102,11 @@ def start_extract_stream(spark: SparkSession, landing: str, sink: str, checkpoin
 
 def ingested_records(spark: SparkSession, sink: str) -> DataFrame:
     """Committed records of the sink as (file_name, line_number, column_name, value)."""
-    return explode_fields(spark.read.parquet(sink))
+    return explode_fields(spark.read.schema(RECORD_SCHEMA).parquet(sink))
 
 
 def ingested_raw_table(spark: SparkSession, sink: str, entity: str) -> DataFrame:
     """The appended rows of ``raw_<entity>`` in table column order."""
     e = ENTITIES[entity]
-    return (spark.read.parquet(sink).where(F.col("entity") == entity)
+    return (spark.read.schema(RECORD_SCHEMA).parquet(sink).where(F.col("entity") == entity)
             .select(*[F.col("fields")[c].alias(c) for c in e.columns], LOADED_AT, SOURCE_FILE))
