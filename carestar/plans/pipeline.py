@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 from carestar.plans import quality
 from carestar.plans.marts import build_star
 from carestar.plans.staging import ENTITIES, LOADED_AT, SOURCE_FILE, RawTables, Staged, staging_view_sql
-from carestar.sources.extracts import ENTITY_NAMES, entity_of, header_width, lines_with_header, bind_fields
+from carestar.sources.extracts import (ENTITY_NAMES, bind_values, entity_of, header_width,
+                                       lines_with_header_names)
+from carestar.session import run_token
 from carestar.sources.layers import Warehouse
 
+# Staged models read by more than one mart.
+SHARED_STAGING = ("patients", "appointments", "treatments", "billing")
+
 MART_NAMES = ("dim_patient", "dim_doctor", "dim_date", "fct_appointments", "fct_treatments",
               "fct_billing")
 
@@ -38,7 +43,7 @@ def raw_rows_from_extracts(lines: DataFrame, loaded_at: str,
                            width: int | None = None) -> DataFrame:
     """Every extract record as ``entity`` plus its fields bound by header name."""
     w = width if width is not None else header_width(lines)
-    records = bind_fields(lines_with_header(lines), w)
+    records = bind_values(lines_with_header_names(lines, w), w)
     return records.select(entity_of(F.col("file_name")).alias("entity"), "file_name",
                           "fields", F.lit(loaded_at).alias(LOADED_AT),
                           F.col("file_name").alias(SOURCE_FILE))
@@ -73,32 +78,46 @@ def ingest_raw_extracts(wh: Warehouse, lines: DataFrame, loaded_at: str | None =
     if bad:
         raise RefreshFailed(f"unreadable extract files: {sorted(bad)[:10]}")
     records = raw_rows_from_extracts(lines, stamp)
-    for entity in sorted({r["entity"] for r in summary}):
-        wh.publish_table(raw_table_rows(records, entity), "raw", ENTITIES[entity].raw_table)
+    with wh.step():
+        for entity in sorted({r["entity"] for r in summary}):
+            wh.publish_table(raw_table_rows(records, entity), "raw", ENTITIES[entity].raw_table)
     rows = [(r["file_name"], r["table_name"], int(r["rows"])) for r in summary]
     return spark.createDataFrame(rows, "file_name string, table_name string, rows bigint")
 
 
 def attach_raw_folder(wh: Warehouse, folder: str) -> None:
     """Register ``raw_<entity>.parquet`` files of ``folder`` as the raw layer, without copying."""
-    for e in ENTITIES.values():
-        wh.attach_table("raw", e.raw_table, f"{folder}/{e.raw_table}.parquet")
+    with wh.step():
+        for e in ENTITIES.values():
+            wh.attach_table("raw", e.raw_table, f"{folder}/{e.raw_table}.parquet")
 
 
 def publish_staging(wh: Warehouse) -> Staged:
     """Publish the five staging views over the raw layer and return them."""
-    for e in ENTITIES.values():
-        wh.publish_view("staging", e.model, staging_view_sql(e, f"`raw`.`{e.raw_table}`"))
+    with wh.step():
+        for e in ENTITIES.values():
+            wh.publish_view("staging", e.model, staging_view_sql(e, f"`raw`.`{e.raw_table}`"))
     return Staged(**{n: wh.table("staging", e.model) for n, e in ENTITIES.items()})
 
 
 def build_star_schema(wh: Warehouse, staged: Staged, as_of: dt.date | str | None = None) -> DataFrame:
     """Rebuild the six marts as analytics tables; returns table_name and rows.
 
-    Each mart is written from staging; no mart reads another mart.
+    Each mart is written from staging; no mart reads another mart.  Staged
+    models that feed several marts are written once as a snapshot under the
+    warehouse root, so dedup runs once per entity, lineage is cut and a lost
+    executor never forces it again.
     """
-    star = build_star(staged, as_of)
-    counts = [(name, wh.publish_table(df, "analytics", name)) for name, df in star.items()]
+    snapshot = f"{wh.root}/_build/{run_token()}"
+    reused = {}
+    for name, df in staged.items():
+        if name in SHARED_STAGING:
+            df.write.mode("errorifexists").parquet(f"{snapshot}/{name}")
+            df = wh.spark.read.parquet(f"{snapshot}/{name}")
+        reused[name] = df
+    star = build_star(Staged(**reused), as_of)
+    with wh.step():
+        counts = [(name, wh.publish_table(df, "analytics", name)) for name, df in star.items()]
     return wh.spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

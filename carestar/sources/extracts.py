@@ -27,15 +27,21 @@ def entity_of(file_name: Column) -> Column:
     return F.substring_index(file_name, "_", 1)
 
 
-def csv_fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields of one CSV line as ``array<string>``.
+def _csv_schema(width: int) -> str:
+    return ", ".join(f"_c{i} string" for i in range(width))
+
+
+def with_csv_fields(df: DataFrame, line: str, out: str, width: int) -> DataFrame:
+    """Adds ``out``: the first ``width`` fields of CSV text column ``line``.
 
     Missing trailing fields are NULL; fields beyond ``width`` are dropped.
     Text is kept verbatim: no trimming, quotes removed only around a field.
+    The line is parsed once into a struct column, then spread into an array.
     """
-    schema = ", ".join(f"_c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"_c{i}"] for i in range(width)])
+    parsed = f"{out}__struct"
+    df = df.withColumn(parsed, F.from_csv(F.col(line), _csv_schema(width),
+                                          {"escape": '"', "mode": "PERMISSIVE"}))
+    return df.withColumn(out, F.array(*[F.col(parsed)[f"_c{i}"] for i in range(width)])).drop(parsed)
 
 
 def header_width(lines: DataFrame) -> int:
@@ -59,44 +65,59 @@ def record_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_number", "line")
 
 
-def lines_with_header(lines: DataFrame) -> DataFrame:
-    """Each record line with its file's header line.
-
-    The header side has one row per file; adaptive execution broadcasts it
-    when its measured size allows and otherwise splits a skewed file.
-    """
-    return record_lines(lines).join(header_lines(lines), "file_name", "inner")
-
-
 def _null_if_token(v: Column) -> Column:
     return F.when(~v.isin(*NULL_TOKENS), v)
 
 
-def bind_fields(with_header: DataFrame, width: int, strict_width: bool = False) -> DataFrame:
-    """Adds ``fields``: a map from lower-cased header name to the record's value.
+def with_header_names(df: DataFrame, width: int, strict_width: bool = False) -> DataFrame:
+    """Adds ``names``: the lower-cased field names of the ``header`` column.
 
-    NULL for a missing field or a missing-value token (exact, case-sensitive).
     With ``strict_width`` the header is read one field wider and the job
     fails if that extra field exists, so a too-narrow schema never binds
     columns wrongly.
     """
     read_width = width + 1 if strict_width else width
-    header = csv_fields(F.col("header"), read_width)
+    df = with_csv_fields(df, "header", "_header_fields", read_width)
+    fields = F.col("_header_fields")
     if strict_width:
-        header = F.when(header[width].isNull(), header).otherwise(
-            F.raise_error(F.concat(F.lit("extract header wider than "), F.lit(str(width)),
-                                   F.lit(" columns in "), F.col("file_name"))))
-        header = F.slice(header, 1, width)
-    names = F.transform(F.filter(header, lambda x: x.isNotNull()), lambda x: F.lower(x))
-    values = F.transform(F.slice(csv_fields(F.col("line"), width), 1, F.size(names)),
-                         _null_if_token)
-    return with_header.withColumn("fields", F.map_from_arrays(names, values))
+        fields = F.when(fields[width].isNull(), F.slice(fields, 1, width)).otherwise(
+            F.raise_error(F.concat(F.lit(f"extract header wider than {width} columns in "),
+                                   F.col("file_name"))))
+    names = F.transform(F.filter(fields, lambda x: x.isNotNull()), lambda x: F.lower(x))
+    return df.withColumn("names", names).drop("_header_fields")
+
+
+def bind_values(df: DataFrame, width: int) -> DataFrame:
+    """Adds ``fields``: a map from each header name to the record's value.
+
+    NULL for a missing field or a missing-value token (exact, case-sensitive).
+    """
+    df = with_csv_fields(df, "line", "_values", width)
+    values = F.transform(F.slice(F.col("_values"), 1, F.size("names")), _null_if_token)
+    return df.withColumn("fields", F.map_from_arrays(F.col("names"), values)).drop("_values")
+
+
+def bind_fields(with_header: DataFrame, width: int, strict_width: bool = False) -> DataFrame:
+    """Adds ``fields`` to record lines that carry their file's ``header`` line."""
+    return bind_values(with_header_names(with_header, width, strict_width), width)
+
+
+def lines_with_header_names(lines: DataFrame, width: int) -> DataFrame:
+    """Each record line with its file's parsed header names.
+
+    Headers are parsed once per file before the join; the header side has
+    one row per file, which adaptive execution broadcasts when its measured
+    size allows and otherwise joins with skewed files split.
+    """
+    names = with_header_names(header_lines(lines), width).select("file_name", "names")
+    return record_lines(lines).join(names, "file_name", "inner")
 
 
 def parsed_records(lines: DataFrame, width: int | None = None) -> DataFrame:
     """One row per record: ``file_name``, ``line_number``, ``fields``."""
     w = width if width is not None else header_width(lines)
-    return bind_fields(lines_with_header(lines), w).select("file_name", "line_number", "fields")
+    return bind_values(lines_with_header_names(lines, w), w).select(
+        "file_name", "line_number", "fields")
 
 
 def explode_fields(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ re-attaches the latest versions.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +29,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: list[tuple] = []
+        self._depth = 0
 
     @property
     def commit_log(self) -> str:
@@ -37,12 +40,33 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` "
                        f"LOCATION '{self.root}/{layer}'")
 
+    @contextmanager
+    def step(self):
+        """Group publications: their commit records are written once, at the end.
+
+        If the step fails, the catalog may already show some new versions in
+        this session, but the log (what a new session attaches) does not.
+        """
+        self._depth += 1
+        try:
+            yield self
+        finally:
+            self._depth -= 1
+        if self._depth == 0:
+            self._flush()
+
+    def _flush(self) -> None:
+        if self._pending:
+            rows, self._pending = self._pending, []
+            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode(
+                "append").parquet(self.commit_log)
+
     def _record(self, layer: str, name: str, kind: str, location: str | None,
                 definition: str | None) -> None:
         stamp = datetime.now(timezone.utc).isoformat()
-        row = [(layer, name, kind, location, definition, stamp)]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(self.commit_log)
+        self._pending.append((layer, name, kind, location, definition, stamp))
+        if self._depth == 0:
+            self._flush()
 
     def _unregister(self, layer: str, name: str) -> None:
         """Drop the catalog entry only; external table files stay where they are."""

@@ -35,30 +35,37 @@ RECORD_SCHEMA = ("file_name string, line_number bigint, fields map<string,string
 DEFAULT_MAX_COLUMNS = 64
 
 
-def _attach_header(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit this file's records with its header; keep early records until it arrives."""
-    file_name = key[0]
-    if state.exists:
-        header, pend_n, pend_l = state.get
-        pend_n, pend_l = list(pend_n or []), list(pend_l or [])
-    else:
-        header, pend_n, pend_l = None, [], []
-    numbers, texts = list(pend_n), list(pend_l)
-    for pdf in batches:
-        heads = pdf[pdf["line_number"] == 1]
-        if header is None and len(heads):
-            header = heads["line"].iloc[0]
-        body = pdf[pdf["line_number"] > 1]
-        numbers.extend(int(n) for n in body["line_number"])
-        texts.extend(body["line"])
-    if header is None:
-        state.update((None, numbers, texts))
-        return
-    state.update((header, [], []))
-    if numbers:
-        yield pd.DataFrame({"file_name": file_name, "line_number": numbers,
-                            "line": texts, "header": header})
+def header_matcher():
+    """The per-file state function: emit records with their file's header and
+    hold records that arrive before it.
+
+    It is built inside this factory so that Spark ships it by value: Python
+    workers need no copy of this package.
+    """
+    def attach_header(key: tuple, batches: Iterator[pd.DataFrame],
+                      state: GroupState) -> Iterator[pd.DataFrame]:
+        file_name = key[0]
+        if state.exists:
+            header, pend_n, pend_l = state.get
+            numbers, texts = list(pend_n or []), list(pend_l or [])
+        else:
+            header, numbers, texts = None, [], []
+        for pdf in batches:
+            heads = pdf[pdf["line_number"] == 1]
+            if header is None and len(heads):
+                header = heads["line"].iloc[0]
+            body = pdf[pdf["line_number"] > 1]
+            numbers.extend(int(n) for n in body["line_number"])
+            texts.extend(body["line"])
+        if header is None:
+            state.update((None, numbers, texts))
+            return
+        state.update((header, [], []))
+        if numbers:
+            yield pd.DataFrame({"file_name": file_name, "line_number": numbers,
+                                "line": texts, "header": header})
+
+    return attach_header
 
 
 def parsed_record_stream(lines: DataFrame, max_columns: int = DEFAULT_MAX_COLUMNS,
@@ -66,7 +73,7 @@ def parsed_record_stream(lines: DataFrame, max_columns: int = DEFAULT_MAX_COLUMN
     """Streaming records: entity, file_name, line_number, fields, _loaded_at, _source_file."""
     body = lines.where((F.col("line_number") == 1) | (F.col("line") != ""))
     matched = body.groupBy("file_name").applyInPandasWithState(
-        _attach_header, _MATCHED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        header_matcher(), _MATCHED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     stamp = load_stamp if load_stamp is not None else F.date_format(
         F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
     return bind_fields(matched, max_columns, strict_width=True).select(
