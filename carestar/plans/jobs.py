@@ -26,6 +26,13 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return build_star(_staged(spark, folder))
 
 
+def _staged_snapshot(spark: SparkSession, folder: str, purpose: str) -> Staged:
+    """Staged models written once to a new folder under the checkpoint root."""
+    from carestar.plans.staging import snapshot_staged
+    from carestar.session import fresh_run_dir
+    return snapshot_staged(spark, _staged(spark, folder), fresh_run_dir(spark, purpose))
+
+
 # ----------------------------------------------------------------- staging
 
 
@@ -220,23 +227,22 @@ def completed_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    st = _staged(spark, folder)
+    st = _staged_snapshot(spark, folder, "quality_report")
     return quality.quality_report(st, build_star(st))
 
 
 def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
-    st = _staged(spark, folder)
+    st = _staged_snapshot(spark, folder, "unique_violations")
     return quality.unique_violations(st, build_star(st))
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
-    st = stage_all(raw)
-    return quality.not_null_violations(raw, st, build_star(st))
+    st = _staged_snapshot(spark, folder, "not_null_violations")
+    return quality.not_null_violations(_raw(spark, folder), st, build_star(st))
 
 
 def orphan_violations(spark: SparkSession, folder: str) -> DataFrame:
-    st = _staged(spark, folder)
+    st = _staged_snapshot(spark, folder, "orphan_violations")
     return quality.orphan_violations(st, build_star(st))
 
 
@@ -245,7 +251,8 @@ def accepted_value_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unchecked_reference_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.unchecked_reference_counts(_star(spark, folder))
+    st = _staged_snapshot(spark, folder, "unchecked_reference_counts")
+    return quality.unchecked_reference_counts(build_star(st))
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,7 +336,8 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """All dashboard tiles, published as one analytics table and read back."""
     from carestar.plans.dashboard import dashboard_tiles
     wh = _warehouse(spark, "dashboard_refresh")
-    wh.publish_table(dashboard_tiles(_star(spark, folder)), "analytics", "dashboard_tiles")
+    star = build_star(_staged_snapshot(spark, folder, "dashboard_refresh"))
+    wh.publish_table(dashboard_tiles(star), "analytics", "dashboard_tiles")
     return wh.table("analytics", "dashboard_tiles")
 
 

@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 
 from carestar.plans import quality
 from carestar.plans.marts import build_star
-from carestar.plans.staging import ENTITIES, LOADED_AT, SOURCE_FILE, RawTables, Staged, staging_view_sql
+from carestar.plans.staging import (ENTITIES, LOADED_AT, SOURCE_FILE, RawTables, Staged,
+                                    snapshot_staged, staging_view_sql)
 from carestar.sources.extracts import (ENTITY_NAMES, bind_values, entity_of, header_width,
                                        lines_with_header_names)
 from carestar.session import run_token
 from carestar.sources.layers import Warehouse
 
-# Staged models read by more than one mart.
-SHARED_STAGING = ("patients", "appointments", "treatments", "billing")
-
 MART_NAMES = ("dim_patient", "dim_doctor", "dim_date", "fct_appointments", "fct_treatments",
               "fct_billing")
 
@@ -78,9 +76,8 @@ def ingest_raw_extracts(wh: Warehouse, lines: DataFrame, loaded_at: str | None =
     if bad:
         raise RefreshFailed(f"unreadable extract files: {sorted(bad)[:10]}")
     records = raw_rows_from_extracts(lines, stamp)
-    with wh.step():
-        for entity in sorted({r["entity"] for r in summary}):
-            wh.publish_table(raw_table_rows(records, entity), "raw", ENTITIES[entity].raw_table)
+    wh.publish_tables({ENTITIES[e].raw_table: raw_table_rows(records, e)
+                       for e in sorted({r["entity"] for r in summary})}, "raw")
     rows = [(r["file_name"], r["table_name"], int(r["rows"])) for r in summary]
     return spark.createDataFrame(rows, "file_name string, table_name string, rows bigint")
 
@@ -103,24 +100,22 @@ def publish_staging(wh: Warehouse) -> Staged:
 def build_star_schema(wh: Warehouse, staged: Staged, as_of: dt.date | str | None = None) -> DataFrame:
     """Rebuild the six marts as analytics tables; returns table_name and rows.
 
-    Each mart is written from staging; no mart reads another mart.  Staged
-    models that feed several marts are written once as a snapshot under the
-    warehouse root, so dedup runs once per entity, lineage is cut and a lost
-    executor never forces it again.
+    Each mart is written from staging; no mart reads another mart.  The
+    staged models are first written once as a snapshot under the warehouse
+    root (several marts read each of them), which cuts lineage and means a
+    lost executor never forces a dedup again.
     """
-    snapshot = f"{wh.root}/_build/{run_token()}"
-    reused = {}
-    for name, df in staged.items():
-        if name in SHARED_STAGING:
-            df.write.mode("errorifexists").parquet(f"{snapshot}/{name}")
-            df = wh.spark.read.parquet(f"{snapshot}/{name}")
-        reused[name] = df
-    star = build_star(Staged(**reused), as_of)
-    with wh.step():
-        counts = [(name, wh.publish_table(df, "analytics", name)) for name, df in star.items()]
+    counts, _ = _build_marts(wh, staged, as_of)
     return wh.spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def _build_marts(wh: Warehouse, staged: Staged, as_of) -> tuple[list[tuple[str, int]], Staged]:
+    snapshot = snapshot_staged(wh.spark, staged, f"{wh.root}/_build/{run_token()}")
+    counts = list(wh.publish_tables(dict(build_star(snapshot, as_of).items()),
+                                    "analytics").items())
+    return counts, snapshot
+
+
 def published_star(wh: Warehouse):
     from carestar.plans.marts import Star
     return Star(**{name: wh.table("analytics", name) for name in MART_NAMES})
@@ -164,9 +159,11 @@ def refresh_all(wh: Warehouse, lines: DataFrame | None = None,
         steps.append("staging")
         staged = publish_staging(wh)
         steps.append("marts")
-        build_star_schema(wh, staged, as_of)
+        _, snapshot = _build_marts(wh, staged, as_of)
         steps.append("checks")
-        report = quality.quality_report(staged, published_star(wh))
+        # Staging checks read the snapshot the marts were built from: the
+        # same rows as the views at build time, without a second dedup.
+        report = quality.quality_report(snapshot, published_star(wh))
         rows = report.collect()
     except RefreshFailed:
         raise

@@ -194,6 +194,28 @@ def stage_all(raw: RawTables) -> Staged:
     return Staged(**{e.name: stage(e, df) for e, df in raw.items()})
 
 
+def snapshot_staged(spark: SparkSession, staged: Staged, folder: str) -> Staged:
+    """Write every staged model once under ``folder`` and read it back.
+
+    For plans that use one staged model in many branches: Spark would run
+    the dedup shuffle once per branch, while the snapshot runs it once, cuts
+    the lineage and lives on the shared file system, so a lost executor does
+    not force it again.  ``folder`` must be new; nothing is overwritten.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item: tuple[str, DataFrame]) -> str:
+        name, df = item
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return name
+
+    # The five writes are independent jobs; submitting them together lets
+    # the scheduler overlap them instead of running them one after another.
+    with ThreadPoolExecutor(max_workers=len(fields(staged))) as pool:
+        names = list(pool.map(write, staged.items()))
+    return Staged(**{n: spark.read.parquet(f"{folder}/{n}") for n in names})
+
+
 def stg_patients(raw: DataFrame) -> DataFrame:
     return stage(PATIENTS, raw)
 

@@ -86,17 +86,36 @@ class Warehouse:
         self._unregister(layer, name)
         self.spark.sql(f"CREATE VIEW `{layer}`.`{name}` AS {sql}")
 
+    def _write_version(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
+        """Write ``df`` to a new version folder; the row count is observed
+        during the write, so the data is read once."""
+        location = f"{self.root}/{layer}/{name}/v={run_token()}"
+        obs = Observation(f"rows_{layer}_{name}_{run_token()}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
+        return location, int(obs.get["rows"])
+
     def publish_table(self, df: DataFrame, layer: str, name: str) -> int:
-        """Write ``df`` as the new version of ``layer.name``; returns its row count.
+        """Write ``df`` as the new version of ``layer.name``; returns its row count."""
+        return self.publish_tables({name: df}, layer)[name]
+
+    def publish_tables(self, tables: dict[str, DataFrame], layer: str) -> dict[str, int]:
+        """Write several tables as one step; returns their row counts.
 
-        The count is observed during the write, so the data is read once.
+        The writes are independent jobs submitted together so the scheduler
+        overlaps them; the catalog switches only after every write succeeded,
+        so a failed write leaves all previous versions in place.
         """
-        location = f"{self.root}/{layer}/{name}/v={run_token()}"
-        obs = Observation(f"rows_{layer}_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
-        self._register_table(layer, name, location)
-        self._record(layer, name, "table", location, None)
-        return int(obs.get["rows"])
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self._write_version, df, layer, name)
+                       for name, df in tables.items()}
+            written = {name: f.result() for name, f in futures.items()}
+        with self.step():
+            for name, (location, _) in written.items():
+                self._register_table(layer, name, location)
+                self._record(layer, name, "table", location, None)
+        return {name: rows for name, (_, rows) in written.items()}
 
     def attach_table(self, layer: str, name: str, location: str) -> None:
         """Register existing Parquet data as ``layer.name`` without copying it."""
