@@ -14,6 +14,26 @@ from carestar.plans.marts import Star, build_star
 from carestar.plans.staging import RawTables, Staged, stage_all
 
 
+class _Lazy:
+    """Attribute access that builds each DataFrame on first use.
+
+    PySpark analyses every plan as it is built, so building only the models a
+    job touches keeps planning time proportional to the job.
+    """
+
+    def __init__(self, **builders):
+        self._builders = builders
+        self._built: dict = {}
+
+    def __getattr__(self, name: str):
+        builders = self.__dict__.get("_builders", {})
+        if name not in builders:
+            raise AttributeError(name)
+        if name not in self._built:
+            self._built[name] = builders[name]()
+        return self._built[name]
+
+
 def _raw(spark: SparkSession, folder: str) -> RawTables:
     return RawTables.read(spark, folder)
 
@@ -22,8 +42,27 @@ def _staged(spark: SparkSession, folder: str) -> Staged:
     return stage_all(_raw(spark, folder))
 
 
-def _star(spark: SparkSession, folder: str) -> Star:
-    return build_star(_staged(spark, folder))
+def _lazy_staged(spark: SparkSession, folder: str) -> _Lazy:
+    from carestar.plans.staging import ENTITIES, stage
+
+    def builder(name):
+        e = ENTITIES[name]
+        return lambda: stage(e, spark.read.parquet(f"{folder}/{e.raw_table}.parquet"))
+
+    return _Lazy(**{name: builder(name) for name in ENTITIES})
+
+
+def _star(spark: SparkSession, folder: str) -> _Lazy:
+    """The six marts over ``folder``, each built only when a job reads it."""
+    st = _lazy_staged(spark, folder)
+    return _Lazy(
+        dim_patient=lambda: marts.dim_patient(st.patients),
+        dim_doctor=lambda: marts.dim_doctor(st.doctors),
+        dim_date=lambda: marts.dim_date(st.appointments, st.treatments, st.billing, st.patients),
+        fct_appointments=lambda: marts.fct_appointments(st.appointments),
+        fct_treatments=lambda: marts.fct_treatments(st.treatments, st.appointments),
+        fct_billing=lambda: marts.fct_billing(st.billing),
+    )
 
 
 def _staged_snapshot(spark: SparkSession, folder: str, purpose: str) -> Staged:
@@ -37,34 +76,34 @@ def _staged_snapshot(spark: SparkSession, folder: str, purpose: str) -> Staged:
 
 
 def stg_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stg_patients(_raw(spark, folder).patients)
+    return _lazy_staged(spark, folder).patients
 
 
 def stg_doctors(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stg_doctors(_raw(spark, folder).doctors)
+    return _lazy_staged(spark, folder).doctors
 
 
 def stg_appointments(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stg_appointments(_raw(spark, folder).appointments)
+    return _lazy_staged(spark, folder).appointments
 
 
 def stg_treatments(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stg_treatments(_raw(spark, folder).treatments)
+    return _lazy_staged(spark, folder).treatments
 
 
 def stg_billing(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stg_billing(_raw(spark, folder).billing)
+    return _lazy_staged(spark, folder).billing
 
 
 # ------------------------------------------------------------------- marts
 
 
 def dim_patient(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.dim_patient(_staged(spark, folder).patients)
+    return _star(spark, folder).dim_patient
 
 
 def dim_doctor(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.dim_doctor(_staged(spark, folder).doctors)
+    return _star(spark, folder).dim_doctor
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,7 +286,8 @@ def orphan_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accepted_value_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.accepted_value_violations(_staged(spark, folder))
+    st = _lazy_staged(spark, folder)
+    return quality.accepted_value_violations(st)
 
 
 def unchecked_reference_counts(spark: SparkSession, folder: str) -> DataFrame:

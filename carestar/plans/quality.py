@@ -213,8 +213,8 @@ def orphan_violations(staged: Staged, star: Star) -> DataFrame:
 
 
 def accepted_value_violations(staged: Staged) -> DataFrame:
-    by_model = {e.model: staged.get(n) for n, e in ENTITIES.items()}
-    parts = [check_accepted_values(by_model[m], c, values).select(
+    by_model = {e.model: n for n, e in ENTITIES.items()}
+    parts = [check_accepted_values(getattr(staged, by_model[m]), c, values).select(
         F.lit(m).alias("model"), F.lit(c).alias("column_name"),
         F.col(c).alias("value"), "rows") for m, c, values in ACCEPTED_VALUES]
     out = parts[0]
