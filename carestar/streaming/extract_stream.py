@@ -34,45 +34,62 @@ RECORD_SCHEMA = ("file_name string, line_number bigint, fields map<string,string
 # Widest header the stream accepts; a wider one stops the query with an error.
 DEFAULT_MAX_COLUMNS = 64
 
+# Groups each file's records are spread over while matching headers.
+DEFAULT_SPREAD = 16
+
 
 def header_matcher():
-    """The per-file state function: emit records with their file's header and
+    """The per-group state function: emit records with their file's header and
     hold records that arrive before it.
 
-    It is built inside this factory so that Spark ships it by value: Python
-    workers need no copy of this package.
+    Records stream through batch by batch once the header is known; only
+    records waiting for their header are kept, in the group's state.  It is
+    built inside this factory so that Spark ships it by value: Python workers
+    need no copy of this package.
     """
     def attach_header(key: tuple, batches: Iterator[pd.DataFrame],
                       state: GroupState) -> Iterator[pd.DataFrame]:
         file_name = key[0]
         if state.exists:
             header, pend_n, pend_l = state.get
-            numbers, texts = list(pend_n or []), list(pend_l or [])
+            waiting_n, waiting_l = list(pend_n or []), list(pend_l or [])
         else:
-            header, numbers, texts = None, [], []
+            header, waiting_n, waiting_l = None, [], []
         for pdf in batches:
             heads = pdf[pdf["line_number"] == 1]
             if header is None and len(heads):
                 header = heads["line"].iloc[0]
             body = pdf[pdf["line_number"] > 1]
-            numbers.extend(int(n) for n in body["line_number"])
-            texts.extend(body["line"])
-        if header is None:
-            state.update((None, numbers, texts))
-            return
-        state.update((header, [], []))
-        if numbers:
-            yield pd.DataFrame({"file_name": file_name, "line_number": numbers,
-                                "line": texts, "header": header})
+            if header is None:
+                waiting_n.extend(int(n) for n in body["line_number"])
+                waiting_l.extend(body["line"])
+                continue
+            if waiting_n:
+                yield pd.DataFrame({"file_name": file_name, "line_number": waiting_n,
+                                    "line": waiting_l, "header": header})
+                waiting_n, waiting_l = [], []
+            if len(body):
+                yield pd.DataFrame({"file_name": file_name,
+                                    "line_number": body["line_number"].astype("int64"),
+                                    "line": body["line"], "header": header})
+        state.update((header, waiting_n, waiting_l))
 
     return attach_header
 
 
 def parsed_record_stream(lines: DataFrame, max_columns: int = DEFAULT_MAX_COLUMNS,
-                         load_stamp=None) -> DataFrame:
-    """Streaming records: entity, file_name, line_number, fields, _loaded_at, _source_file."""
-    body = lines.where((F.col("line_number") == 1) | (F.col("line") != ""))
-    matched = body.groupBy("file_name").applyInPandasWithState(
+                         load_stamp=None, spread: int = DEFAULT_SPREAD) -> DataFrame:
+    """Streaming records: entity, file_name, line_number, fields, _loaded_at, _source_file.
+
+    A file's records are spread over ``spread`` groups by line number and its
+    header line is copied to each of them, so one huge file is matched by
+    many tasks; each group keeps its own copy of the header.
+    """
+    kept = lines.where((F.col("line_number") == 1) | (F.col("line") != ""))
+    salt = F.when(F.col("line_number") == 1, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(
+        F.array(F.pmod(F.xxhash64("line_number"), F.lit(spread)).cast("int")))
+    salted = kept.withColumn("_group", F.explode(salt))
+    matched = salted.groupBy("file_name", "_group").applyInPandasWithState(
         header_matcher(), _MATCHED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     stamp = load_stamp if load_stamp is not None else F.date_format(
         F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
