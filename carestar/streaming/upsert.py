@@ -35,6 +35,7 @@ class MergedTable:
         self.root = root.rstrip("/")
         self.entity = entity
         self.buckets = buckets
+        self._known = None
 
     @property
     def _log(self) -> str:
@@ -44,12 +45,17 @@ class MergedTable:
         return list(self.entity.columns) + [LOADED_AT, SOURCE_FILE]
 
     def last_commit(self):
-        """The latest commit row, or None before the first commit."""
-        if not path_exists(self.spark, self._log):
-            return None
-        log = self.spark.read.parquet(self._log)
-        rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        """The latest commit as a dict, or None before the first commit.
+
+        Read from the log once; afterwards this object's own commits keep it
+        current.
+        """
+        if self._known is None and path_exists(self.spark, self._log):
+            log = self.spark.read.parquet(self._log)
+            rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
+            if rows:
+                self._known = rows[0].asDict()
+        return self._known
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.entity.key)), F.lit(self.buckets)).cast("int")
@@ -90,6 +96,8 @@ class MergedTable:
         stamp = datetime.now(timezone.utc).isoformat()
         self.spark.createDataFrame([(seq, last_loaded_at, current, stamp)], COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self._log)
+        self._known = {"seq": seq, "last_loaded_at": last_loaded_at, "buckets": current,
+                       "committed_at": stamp}
 
 
 def pending_loads(raw: DataFrame, after: str | None) -> list[str]:
