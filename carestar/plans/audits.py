@@ -84,3 +84,33 @@ def billed_unattended_audit(fct_billing: DataFrame, fct_treatments: DataFrame,
     bills = fct_billing.select("bill_id", "treatment_id", "amount")
     return (bills.join(treatments, F.col("treatment_id") == F.col("_t"), "inner")
             .select("bill_id", "treatment_id", "appointment_id", "status", "amount"))
+
+
+# Event dates whose first load shows how late rows land, per raw table.
+EVENT_DATES = (("appointments", "appointment_date"), ("treatments", "treatment_date"),
+               ("billing", "bill_date"), ("patients", "registration_date"))
+
+
+def late_arrivals(raw: RawTables, late_after_days: int = 30) -> DataFrame:
+    """How long after their event date keys first land, per table and event month.
+
+    A key's arrival is its earliest ``_loaded_at``; its event date is the
+    staged (kept) row's.  Both sides are one row per raw key, so the join
+    never fans out and a key with many corrections costs one row.
+    """
+    parts = []
+    for name, date_col in EVENT_DATES:
+        e = ENTITIES[name]
+        df = raw.get(name)
+        first = (df.where(F.col(e.key).isNotNull()).groupBy(e.key)
+                 .agg(F.min(LOADED_AT).alias("_first_load")))
+        kept = kept_raw_rows(e, df).select(e.key, F.expr(e.rule_sql(date_col)).alias("_event"))
+        lag = F.datediff(F.to_date(F.substring(F.col("_first_load"), 1, 10)), F.col("_event"))
+        keyed = kept.join(first, e.key, "inner").withColumn("_lag", lag)
+        parts.append(keyed.groupBy(F.year("_event").alias("year"), F.month("_event").alias("month"))
+                     .agg(F.count(F.lit(1)).alias("keys"),
+                          F.count_if(F.col("_lag") > late_after_days).alias("late_keys"),
+                          F.max("_lag").alias("max_lag_days"))
+                     .select(F.lit(e.raw_table).alias("table_name"), "year", "month", "keys",
+                             "late_keys", "max_lag_days"))
+    return _union_all(parts)

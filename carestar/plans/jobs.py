@@ -403,3 +403,12 @@ def extract_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
                                  file_glob="extract_lines*.parquet")
     query.awaitTermination()
     return ingested_records(spark, f"{run}/sink")
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_arrivals(_raw(spark, folder))
+
+
+def doctor_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return kpis.doctor_utilisation(s.fct_appointments, s.dim_doctor)

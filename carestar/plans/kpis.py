@@ -350,3 +350,22 @@ def completed_revenue(fct_billing: DataFrame, fct_treatments: DataFrame,
     qualifying = _bills_per_treatment(fct_billing).join(treatments, "treatment_id", "left_semi")
     return qualifying.agg(F.coalesce(count_sum("bills"), F.lit(0).cast("bigint")).alias("bills"),
                           money_sum("revenue").alias("revenue"))
+
+
+def doctor_utilisation(fct_appointments: DataFrame, dim_doctor: DataFrame) -> DataFrame:
+    """Appointments per active day of each doctor, against the busiest doctor.
+
+    An active day is a date with at least one appointment of that doctor.
+    Rows are one per doctor, so the comparison window covers the roster only.
+    """
+    visits = fct_appointments.where(F.col("doctor_id").isNotNull() & F.col("date_key").isNotNull())
+    per_doctor = (visits.groupBy("doctor_id")
+                  .agg(count_sum("appointment_count").alias("appointments"),
+                       F.countDistinct("date_key").alias("active_days"))
+                  .withColumn("per_active_day", ratio(F.col("appointments"), F.col("active_days"))))
+    names = attribute_lookup(dim_doctor, "doctor_id", ["full_name"])
+    busiest = F.max("per_active_day").over(Window.partitionBy())
+    return (per_doctor.join(names, "doctor_id", "left")
+            .withColumn("vs_busiest", ratio(F.col("per_active_day"), busiest))
+            .select("doctor_id", "full_name", "appointments", "active_days", "per_active_day",
+                    "vs_busiest"))
