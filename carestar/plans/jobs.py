@@ -412,3 +412,8 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def doctor_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return kpis.doctor_utilisation(s.fct_appointments, s.dim_doctor)
+
+
+def revenue_by_payer_type(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return kpis.revenue_by_payer_type(s.dim_patient, s.fct_billing)

@@ -369,3 +369,28 @@ def doctor_utilisation(fct_appointments: DataFrame, dim_doctor: DataFrame) -> Da
             .withColumn("vs_busiest", ratio(F.col("per_active_day"), busiest))
             .select("doctor_id", "full_name", "appointments", "active_days", "per_active_day",
                     "vs_busiest"))
+
+
+# The self-pay plan, matched without regard to case.
+SELF_PAY = "self-pay"
+
+
+def revenue_by_payer_type(dim_patient: DataFrame, fct_billing: DataFrame) -> DataFrame:
+    """Billed and collected amount for self-pay, insured and unknown payers.
+
+    A bill's payer type follows its patient's insurer (lookup rule): the
+    self-pay plan in any letter case, any other insurer, or unknown when the
+    patient or insurer
+    is missing.  Bills are summed per patient before the lookup join.
+    """
+    per_patient = (fct_billing.groupBy("patient_id")
+                   .agg(F.count(F.lit(1)).alias("bills"), money_sum("amount").alias("billed"),
+                        money_sum("amount_paid").alias("paid")))
+    insurer = F.col("insurance_provider")
+    payer = (F.when(F.lower(insurer) == SELF_PAY, "self-pay").when(insurer.isNotNull(), "insured")
+             .otherwise("unknown"))
+    g = (per_patient.join(_patient_insurer(dim_patient), "patient_id", "left")
+         .groupBy(payer.alias("payer_type"))
+         .agg(count_sum("bills").alias("bills"), money_sum("billed").alias("billed"),
+              money_sum("paid").alias("paid")))
+    return g.withColumn("collection_rate", ratio(F.col("paid"), F.col("billed")))
