@@ -79,6 +79,8 @@ def test_refresh_twice_gives_the_same_report(spark, sf001, scratch):
     first = _rows(refresh_all(wh, lines, loaded_at=STAMP))
     second = _rows(refresh_all(wh, lines, loaded_at=STAMP))
     assert first == second and len(first) == 31
+    # The landed extracts repeat keys, so some checks fail and a strict run
+    # ends as failed after publishing.
+    assert any(not passed for *_, passed in first)
     with pytest.raises(RefreshFailed):
-        refresh_all(wh, lines, loaded_at=STAMP, raise_on_failed_checks=True) if any(
-            not r[4] for r in first) else (_ for _ in ()).throw(RefreshFailed("all passed"))
+        refresh_all(wh, lines, loaded_at=STAMP, raise_on_failed_checks=True)
