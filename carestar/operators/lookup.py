@@ -32,6 +32,23 @@ def left_lookup(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return df.join(lookup, on=key, how="left")
 
 
-def first_non_null_per_key(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Smallest non-NULL ``value`` per ``key`` (NULL key kept as its own group)."""
-    return df.groupBy(key).agg(F.min(value).alias(alias))
+def star_join(fact: DataFrame, attributes: dict[str, tuple[DataFrame, str, list[str]]] | None = None,
+              filters: list[tuple[DataFrame, str]] | None = None) -> DataFrame:
+    """Join a fact towards the "one" side of its dimensions.
+
+    ``attributes`` maps a fact key column to (dimension, dimension key,
+    attribute columns): each attribute is taken by ``attribute_lookup``, so
+    a repeated dimension key never multiplies fact rows and unknown keys keep
+    their fact row with NULLs.  ``filters`` are (already filtered dimension,
+    fact key column) pairs applied as left semi joins: a fact row stays when
+    its key occurs in the filtered dimension, again without duplication.
+    """
+    out = fact
+    for fact_key, (dim, dim_key, cols) in (attributes or {}).items():
+        lookup = attribute_lookup(dim, dim_key, cols, key_alias=fact_key)
+        out = out.join(lookup, fact_key, "left")
+    for dim, fact_key in (filters or []):
+        keys = dim.select(F.col(dim.columns[0]).alias(fact_key)) if fact_key not in dim.columns \
+            else dim.select(fact_key)
+        out = out.join(keys, fact_key, "left_semi")
+    return out

@@ -140,15 +140,25 @@ class RawTables:
         return [(ENTITIES[f.name], getattr(self, f.name)) for f in fields(self)]
 
 
-def kept_raw_rows(entity: Entity, raw: DataFrame) -> DataFrame:
-    """The raw rows that staging keeps: one per non-NULL raw key, latest load."""
+def kept_raw_rows(entity: Entity, raw: DataFrame, trim_key: bool = False) -> DataFrame:
+    """The raw rows that staging keeps: one per non-NULL raw key, latest load.
+
+    Keys are compared as stored, so ' P1' and 'P1' are two keys; with
+    ``trim_key`` they are compared after trimming, giving one row per staged
+    key.
+    """
     cols = list(entity.columns) + [LOADED_AT, SOURCE_FILE]
-    return dedup_latest(raw.select(*cols), entity.key, LOADED_AT, entity.tiebreak)
+    df = raw.select(*cols)
+    if not trim_key:
+        return dedup_latest(df, entity.key, LOADED_AT, entity.tiebreak)
+    from pyspark.sql import functions as F
+    grouped = df.withColumn("_trimmed_key", F.expr(trim_sql(f"`{entity.key}`")))
+    return dedup_latest(grouped, "_trimmed_key", LOADED_AT, entity.tiebreak).drop("_trimmed_key")
 
 
-def stage(entity: Entity, raw: DataFrame) -> DataFrame:
+def stage(entity: Entity, raw: DataFrame, trim_key: bool = False) -> DataFrame:
     """The staged model of one entity: kept rows with every column rule applied."""
-    return kept_raw_rows(entity, raw).selectExpr(*entity.projection())
+    return kept_raw_rows(entity, raw, trim_key).selectExpr(*entity.projection())
 
 
 def rejected_raw_rows(entity: Entity, raw: DataFrame) -> DataFrame:

@@ -108,3 +108,18 @@ def test_dashboard_has_six_tabs(spark, sf001):
     tiles = dashboard_tiles(build_star(stage_all(RawTables.read(spark, sf001))))
     tabs = {r["tab"] for r in tiles.select("tab").distinct().collect()}
     assert tabs == {"overview", "finance", "operations", "clinical", "patients", "recommendations"}
+
+
+def test_star_join_keeps_fact_grain(spark):
+    from carestar.operators.lookup import star_join
+    facts = spark.createDataFrame([("B1", "P1"), ("B2", "P2"), ("B3", None)],
+                                  "bill_id string, patient_id string")
+    # Made-up dimension with a repeated key and a key no fact uses.
+    patients = spark.createDataFrame([("P1", "Lumen"), ("P1", "Acme"), ("P9", "Corala")],
+                                     "patient_id string, insurer string")
+    out = star_join(facts, attributes={"patient_id": (patients, "patient_id", ["insurer"])})
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(
+        [("P1", "B1", "Acme"), ("P2", "B2", None), (None, "B3", None)], key=repr)
+    kept = star_join(facts, filters=[(patients.where("insurer = 'Acme'").select("patient_id"),
+                                      "patient_id")])
+    assert [r["bill_id"] for r in kept.collect()] == ["B1"]

@@ -74,3 +74,9 @@ def test_blank_key_survives_as_empty_string(spark):
     out = stg_patients(spark.createDataFrame(rows, schema)).collect()
     assert [(r["patient_id"], r["first_name"], r["last_name"], r["gender"], r["email"])
             for r in out] == [("", "Ann", "Lee", "F", "ann@mail.example")]
+
+
+def test_trimmed_keys_give_one_row_per_staged_key(spark):
+    rows = stage(APPOINTMENTS, _raw(spark), trim_key=True).collect()
+    ids = sorted(r["appointment_id"] for r in rows)
+    assert ids == ["A1", "A2", "A3"]
