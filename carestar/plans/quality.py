@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.plans.marts import Star
@@ -121,18 +121,28 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def _dangling_count(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """One row: child rows with a non-NULL value absent from the parent, and NULL rows."""
+def _matched_refs(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """Distinct child values (``_ref``) with row counts (``_n``) and the matching
+    parent key (``_key``, NULL when absent).
+
+    The child is reduced to its distinct values and the parent to its
+    distinct keys, both map-side, so the join moves one row per value; each
+    value meets at most one key, so counts over the result stay exact.
+    """
     refs = child.groupBy(F.col(col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = parent.select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
-    nulls = refs.where(F.col("_ref").isNull()).select(F.lit(0).cast("bigint").alias("_orphan"),
-                                                       F.col("_n").alias("_null"))
-    orphans = (refs.where(F.col("_ref").isNotNull())
-               .join(keys, F.col("_ref") == F.col("_key"), "left_anti")
-               .select(F.col("_n").alias("_orphan"), F.lit(0).cast("bigint").alias("_null")))
-    both = nulls.unionByName(orphans)
-    return both.agg(F.coalesce(F.sum("_orphan"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                    F.coalesce(F.sum("_null"), F.lit(0)).cast("bigint").alias("null_rows"))
+    keys = parent.select(F.col(field).alias("_key")).distinct()
+    return refs.join(keys, F.col("_ref") == F.col("_key"), "left")
+
+
+def _orphan_rows() -> Column:
+    """Over ``_matched_refs``: child rows whose non-NULL value has no parent."""
+    hit = F.when(F.col("_ref").isNotNull() & F.col("_key").isNull(), F.col("_n"))
+    return F.coalesce(F.sum(hit), F.lit(0)).cast("bigint")
+
+
+def _null_rows() -> Column:
+    """Over ``_matched_refs``: child rows whose value is NULL."""
+    return F.coalesce(F.sum(F.when(F.col("_ref").isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
 
 
 def _key_failures(df: DataFrame, model: str, col: str) -> DataFrame:
@@ -145,10 +155,13 @@ def _key_failures(df: DataFrame, model: str, col: str) -> DataFrame:
                         "stack(2, 'unique', u, 'not_null', nn) AS (check_name, failures)")
 
 
+def _labels(model: str, col: str, check: str) -> list[Column]:
+    return [F.lit(model).alias("model"), F.lit(col).alias("column_name"),
+            F.lit(check).alias("check_name")]
+
+
 def _labelled(df: DataFrame, model: str, col: str, check: str, failures) -> DataFrame:
-    return df.agg(failures.cast("bigint").alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(col).alias("column_name"),
-        F.lit(check).alias("check_name"), "failures")
+    return df.agg(*_labels(model, col, check), failures.cast("bigint").alias("failures"))
 
 
 def quality_report(staged: Staged, star: Star) -> DataFrame:
@@ -156,8 +169,8 @@ def quality_report(staged: Staged, star: Star) -> DataFrame:
     models = Models(staged, star)
     parts = [_key_failures(models[m], m, c) for m, c in KEY_CHECKS]
     for m, c, p, f in RELATIONSHIPS:
-        dangling = _dangling_count(models[m], c, models[p], f)
-        parts.append(_labelled(dangling, m, c, "relationships", F.sum("orphan_rows")))
+        parts.append(_matched_refs(models[m], c, models[p], f).agg(
+            *_labels(m, c, "relationships"), _orphan_rows().alias("failures")))
     for m, c, values in ACCEPTED_VALUES:
         bad = check_accepted_values(models[m], c, values)
         parts.append(_labelled(bad, m, c, "accepted_values", F.count(F.lit(1))))
@@ -226,9 +239,10 @@ def accepted_value_violations(staged: Staged) -> DataFrame:
 def unchecked_reference_counts(star: Star) -> DataFrame:
     """Dangling and NULL counts of the mart references no declared check covers."""
     marts = dict(star.items())
-    parts = [_dangling_count(marts[m], c, marts[p], f).select(
+    parts = [_matched_refs(marts[m], c, marts[p], f).agg(
         F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit(p).alias("parent"),
-        "orphan_rows", "null_rows") for m, c, p, f in UNCHECKED_REFERENCES]
+        _orphan_rows().alias("orphan_rows"), _null_rows().alias("null_rows"))
+        for m, c, p, f in UNCHECKED_REFERENCES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
