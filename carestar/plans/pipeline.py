@@ -138,6 +138,7 @@ def table_catalog(wh: Warehouse) -> DataFrame:
         counts = c if counts is None else counts.unionByName(c)
     meta = spark.createDataFrame(columns, "layer string, relation string, kind string, "
                                           "column_name string, position int, data_type string")
+    # One count row per relation of the fixed model list: safe to broadcast.
     return meta.join(F.broadcast(counts), ["layer", "relation"], "left").select(
         "layer", "relation", "kind", "column_name", "position", "data_type", "rows")
 

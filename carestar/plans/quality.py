@@ -121,22 +121,30 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def _value_counts(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Distinct values of ``col`` as ``name`` with their row counts as ``_n``.
+
+    The key checks and the parent side of the references group the same
+    keys this same way, so Spark reuses one shuffle for both.
+    """
+    return df.groupBy(F.col(col).alias(name)).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def _matched_refs(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Distinct child values (``_ref``) with row counts (``_n``) and the matching
-    parent key (``_key``, NULL when absent).
+    """Distinct child values (``_ref``) with row counts (``_n``) and the row
+    count of the matching parent key (``_parent_rows``, NULL when absent).
 
-    The child is reduced to its distinct values and the parent to its
-    distinct keys, both map-side, so the join moves one row per value; each
-    value meets at most one key, so counts over the result stay exact.
+    Both sides are reduced to distinct values map-side, so the join moves
+    one row per value; each value meets at most one key, so counts over the
+    result stay exact.
     """
-    refs = child.groupBy(F.col(col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = parent.select(F.col(field).alias("_key")).distinct()
-    return refs.join(keys, F.col("_ref") == F.col("_key"), "left")
+    keys = _value_counts(parent, field, "_key").withColumnRenamed("_n", "_parent_rows")
+    return _value_counts(child, col, "_ref").join(keys, F.col("_ref") == F.col("_key"), "left")
 
 
 def _orphan_rows() -> Column:
     """Over ``_matched_refs``: child rows whose non-NULL value has no parent."""
-    hit = F.when(F.col("_ref").isNotNull() & F.col("_key").isNull(), F.col("_n"))
+    hit = F.when(F.col("_ref").isNotNull() & F.col("_parent_rows").isNull(), F.col("_n"))
     return F.coalesce(F.sum(hit), F.lit(0)).cast("bigint")
 
 
@@ -147,7 +155,7 @@ def _null_rows() -> Column:
 
 def _key_failures(df: DataFrame, model: str, col: str) -> DataFrame:
     """'unique' and 'not_null' failures of one key from one grouping."""
-    g = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    g = _value_counts(df, col, "_v")
     s = g.agg(F.count_if(F.col("_v").isNotNull() & (F.col("_n") > 1)).alias("u"),
               F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0))
               .cast("bigint").alias("nn"))
