@@ -13,8 +13,10 @@ from __future__ import annotations
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carestar.session import run_token
 
@@ -31,14 +33,18 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._pending: list[tuple] = []
         self._depth = 0
+        self._layers: set[str] = set()
 
     @property
     def commit_log(self) -> str:
         return f"{self.root}/_commits"
 
     def ensure_layer(self, layer: str) -> None:
+        if layer in self._layers:
+            return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` "
                        f"LOCATION '{self.root}/{layer}'")
+        self._layers.add(layer)
 
     @contextmanager
     def step(self):
@@ -68,31 +74,46 @@ class Warehouse:
         if self._depth == 0:
             self._flush()
 
-    def _unregister(self, layer: str, name: str) -> None:
-        """Drop the catalog entry only; external table files stay where they are."""
-        qualified = f"`{layer}`.`{name}`"
-        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
-            return
-        kind = self.spark.catalog.getTable(f"{layer}.{name}").tableType
-        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
+    def _existing_kind(self, layer: str, name: str) -> str | None:
+        """'VIEW', another table type, or None when the catalog has no such relation."""
+        try:
+            return self.spark.catalog.getTable(f"{layer}.{name}").tableType
+        except AnalysisException:
+            return None
 
-    def _register_table(self, layer: str, name: str, location: str) -> None:
+    def _register_table(self, layer: str, name: str, location: str,
+                        schema: StructType | None = None) -> None:
+        """Point ``layer.name`` at ``location``; external files are never dropped.
+
+        With ``schema`` (known when the job wrote the files) the catalog skips
+        reading the Parquet footers back.
+        """
         self.ensure_layer(layer)
-        self._unregister(layer, name)
-        self.spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'")
+        qualified = f"`{layer}`.`{name}`"
+        kind = self._existing_kind(layer, name)
+        if kind is not None:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
+        columns = ""
+        if schema is not None:
+            columns = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                                      for f in schema.fields) + ")"
+        self.spark.sql(f"CREATE TABLE {qualified}{columns} USING parquet LOCATION '{location}'")
 
     def _register_view(self, layer: str, name: str, sql: str) -> None:
         self.ensure_layer(layer)
-        self._unregister(layer, name)
-        self.spark.sql(f"CREATE VIEW `{layer}`.`{name}` AS {sql}")
+        qualified = f"`{layer}`.`{name}`"
+        kind = self._existing_kind(layer, name)
+        if kind is not None and kind != "VIEW":
+            self.spark.sql(f"DROP TABLE {qualified}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {sql}")
 
-    def _write_version(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
+    def _write_version(self, df: DataFrame, layer: str, name: str) -> tuple[str, int, StructType]:
         """Write ``df`` to a new version folder; the row count is observed
         during the write, so the data is read once."""
         location = f"{self.root}/{layer}/{name}/v={run_token()}"
         obs = Observation(f"rows_{layer}_{name}_{run_token()}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
-        return location, int(obs.get["rows"])
+        return location, int(obs.get["rows"]), df.schema
 
     def publish_table(self, df: DataFrame, layer: str, name: str) -> int:
         """Write ``df`` as the new version of ``layer.name``; returns its row count."""
@@ -112,10 +133,10 @@ class Warehouse:
                        for name, df in tables.items()}
             written = {name: f.result() for name, f in futures.items()}
         with self.step():
-            for name, (location, _) in written.items():
-                self._register_table(layer, name, location)
+            for name, (location, _, schema) in written.items():
+                self._register_table(layer, name, location, schema)
                 self._record(layer, name, "table", location, None)
-        return {name: rows for name, (_, rows) in written.items()}
+        return {name: rows for name, (_, rows, _) in written.items()}
 
     def attach_table(self, layer: str, name: str, location: str) -> None:
         """Register existing Parquet data as ``layer.name`` without copying it."""

@@ -84,3 +84,18 @@ def test_refresh_twice_gives_the_same_report(spark, sf001, scratch):
     assert any(not passed for *_, passed in first)
     with pytest.raises(RefreshFailed):
         refresh_all(wh, lines, loaded_at=STAMP, raise_on_failed_checks=True)
+
+
+def test_relation_switches_between_view_and_table(spark, scratch):
+    from decimal import Decimal
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    df = spark.createDataFrame([("a", Decimal("1.50"))], "k string, amount decimal(12,2)")
+    wh.publish_table(df, "analytics", "switching")
+    wh.publish_view("analytics", "switching", "SELECT 'b' AS k, CAST(2 AS DECIMAL(12,2)) AS amount")
+    assert [tuple(r) for r in wh.table("analytics", "switching").collect()] == [("b", Decimal("2.00"))]
+    wh.publish_table(df, "analytics", "switching")
+    got = wh.table("analytics", "switching")
+    assert got.schema.simpleString() == "struct<k:string,amount:decimal(12,2)>"
+    assert [tuple(r) for r in got.collect()] == [("a", Decimal("1.50"))]
+    assert spark.catalog.getTable("analytics.switching").tableType != "VIEW"
