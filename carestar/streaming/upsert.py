@@ -90,7 +90,11 @@ class MergedTable:
             merged = dedup_latest(old.unionByName(new), self.entity.key, LOADED_AT,
                                   self.entity.tiebreak)
             version = f"{self.root}/data/{run_token()}"
-            (merged.repartition("_bucket").write.partitionBy("_bucket")
+            # Rebalance rather than repartition by bucket: adaptive execution
+            # splits a bucket that outgrows the advisory partition size over
+            # several writers (several files in its folder) and packs small
+            # buckets together, so a hot bucket never lands on one task.
+            (merged.hint("rebalance", "_bucket").write.partitionBy("_bucket")
              .mode("errorifexists").parquet(version))
             current.update({b: f"{version}/_bucket={b}" for b in touched})
         stamp = datetime.now(timezone.utc).isoformat()
