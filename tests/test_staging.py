@@ -80,3 +80,27 @@ def test_trimmed_keys_give_one_row_per_staged_key(spark):
     rows = stage(APPOINTMENTS, _raw(spark), trim_key=True).collect()
     ids = sorted(r["appointment_id"] for r in rows)
     assert ids == ["A1", "A2", "A3"]
+
+
+def test_superseded_rows_match_brute_force_with_hot_copy_group(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from carestar.operators.dedup import dedup_latest, superseded_rows
+
+    # Made-up rows: one key with 23 identical copies, a NULL key, NULL values
+    # and two loads of one key.
+    rows = ([("K1", "a", L1)] * 23 + [("K1", "a", L2), ("K2", None, L1), ("K2", None, L1),
+                                      ("K3", "b", L1), (None, "c", L1), (None, "c", L1)])
+    df = spark.createDataFrame(rows, "k string, v string, _loaded_at string").repartition(3)
+    kept = dedup_latest(df, "k", "_loaded_at", ["v"])
+    got = superseded_rows(df, kept, "k", copies_per_task=5)
+
+    want = Counter(r for r in rows if r[0] is not None)
+    for r in kept.collect():
+        want[tuple(r)] -= 1
+    assert Counter(map(tuple, got.collect())) == +want
+
+    hot = got.where((F.col("k") == "K1") & (F.col("_loaded_at") == L1))
+    assert hot.select(F.spark_partition_id()).distinct().count() > 1
