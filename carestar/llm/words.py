@@ -11,6 +11,10 @@ import numpy as np
 
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+#: Separators of plain words: all of ASCII but digits and lower-case letters.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[:128] = True
+PUNCTUATION[[*range(0x30, 0x3A), *range(0x61, 0x7B)]] = False
 #: Upper-case A-Z to lower case; every other byte stays.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Bytes hashed at once; longer texts are cut at a separator, so memory stays bounded.
@@ -51,11 +55,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: bytes, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
     """Start and end offsets of the words of a text's bytes."""
     inside = np.empty(len(data) + 2, bool)
     inside[0] = inside[-1] = False
-    np.logical_not(SEPARATOR[np.frombuffer(data, np.uint8)], out=inside[1:-1])
+    np.logical_not(separator[np.frombuffer(data, np.uint8)], out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     return edges[::2], edges[1::2]
 
@@ -73,17 +77,21 @@ def _blocks(data: bytes):
 
 def word_hashes(text: str | None, lower: bool = True) -> np.ndarray:
     """One hash per word, in order; a missing text has no words."""
-    if not text:
-        return np.empty(0, np.uint64)
-    data = text.encode("utf-8", "surrogatepass")
-    out = [_hash_block(x) for x in _blocks(data.translate(LOWER) if lower else data)]
-    return out[0] if len(out) == 1 else np.concatenate(out)
+    data = (text or "").encode("utf-8", "surrogatepass")
+    return np.concatenate([_hashes(x, *word_spans(x)) for x in _blocks(data.translate(LOWER) if lower else data)])
 
 
-def _hash_block(data: bytes) -> np.ndarray:
-    starts, ends = word_spans(data)
-    if not len(starts):
-        return np.empty(0, np.uint64)
+def plain_word_hashes(text: str | None, prefix: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each plain word, in lower case, its hash and that of its first bytes."""
+    words, starts_of_words = [], []
+    for block in _blocks((text or "").encode("utf-8", "surrogatepass").translate(LOWER)):
+        starts, ends = word_spans(block, PUNCTUATION)
+        words.append(_hashes(block, starts, ends))
+        starts_of_words.append(_hashes(block, starts, np.minimum(starts + prefix, ends)))
+    return np.concatenate(words), np.concatenate(starts_of_words)
+
+
+def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     up, down = _powers_of_base(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[np.frombuffer(data, np.uint8)] * up[:-1], out=total[1:])
