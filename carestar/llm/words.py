@@ -91,6 +91,16 @@ def plain_word_hashes(text: str | None, prefix: int) -> tuple[np.ndarray, np.nda
     return np.concatenate(words), np.concatenate(starts_of_words)
 
 
+def word_and_ending_hashes(text: str | None, ending: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, in lower case, its hash and that of its last bytes."""
+    words, endings = [], []
+    for block in _blocks((text or "").encode("utf-8", "surrogatepass").translate(LOWER)):
+        starts, ends = word_spans(block)
+        words.append(_hashes(block, starts, ends))
+        endings.append(_hashes(block, np.maximum(ends - ending, starts), ends))
+    return np.concatenate(words), np.concatenate(endings)
+
+
 def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     up, down = _powers_of_base(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
