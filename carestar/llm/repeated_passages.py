@@ -118,23 +118,25 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for text, spans in zip(batch.column("text"), batch.column("spans"))]
         counts, removed, kept = zip(*done) if done else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-             pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
+            [batch.column("doc_id"), batch.column("row"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
+             pa.array(kept, pa.string())], ["doc_id", "row", "n_words", "n_removed", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
-    """One row per document: doc_id, n_words, n_removed, kept_text.
+def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, row, n_words, n_removed, kept_text.
 
     A word goes when a window of ``length`` words that covers it also occurs
     in a document with a smaller doc_id; the first document keeps the passage.
     Words are compared as written.  Null and empty texts have no words and
     keep an empty text; a document shorter than a window keeps every word.
-    Rows without a doc_id are left out; other columns are ignored.
+    Rows without a doc_id keep every word too.  ``row`` holds the columns of
+    ``docs`` named in ``carry``; others are left behind.
     """
     spans = maximal_repeats(repeated_windows(docs, length), length)
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    return (whole.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-            .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string"))
+    row = F.struct(*carry) if carry else F.lit(None).cast("boolean")
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row"))
+    schema = whole.select("doc_id", "row").schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    return whole.join(spans, "doc_id", "left").select("doc_id", "text", "row", "spans").mapInArrow(_cut, schema)
 
 
 def document_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
