@@ -51,6 +51,7 @@ def _windows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts, hashes = [], []
+            batch = batch.filter(batch.column("anchors").is_valid())
             for text, anchors in zip(batch.column("text"), batch.column("anchors")):
                 words = word_hashes(text.as_py(), lower=False)
                 shared = np.asarray(anchors.values).view(np.uint64)
@@ -66,15 +67,17 @@ def repeated_windows(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     also occurs in a document with a smaller doc_id.
 
     A passage that very many documents share is reduced to its first document
-    before and after the shuffle, never paired with itself.
+    before and after the shuffle, never paired with itself.  The join of texts
+    is an outer one so that its shuffle of ``docs`` equals that of a caller who
+    joins the result to the same texts; Spark then shuffles them once.
     """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    anchors = checkpointed(docs.mapInArrow(_anchors(length), "doc_id long, anchor long"))
+    anchors = checkpointed(docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+                           .mapInArrow(_anchors(length), "doc_id long, anchor long"))
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("anchor"))
     seeded = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = checkpointed(docs.join(seeded, "doc_id")
-                           .mapInArrow(_windows(length), "doc_id long, start long, content long"))
+    windows = docs.join(seeded, "doc_id", "left").mapInArrow(
+        _windows(length), "doc_id long, start long, content long")
     first = windows.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     later = first.where("low < high").select("content", "low")
     return windows.join(later, "content").where("doc_id > low").select("doc_id", "start")
@@ -118,12 +121,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for text, spans in zip(batch.column("text"), batch.column("spans"))]
         counts, removed, kept = zip(*done) if done else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("row"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-             pa.array(kept, pa.string())], ["doc_id", "row", "n_words", "n_removed", "kept_text"])
+            [*[batch.column(c) for c in ("doc_id", "text", "row")], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
+             pa.array(kept, pa.string())], ["doc_id", "text", "row", "n_words", "n_removed", "kept_text"])
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per document: doc_id, row, n_words, n_removed, kept_text.
+    """One row per document: doc_id, text, row, n_words, n_removed, kept_text.
 
     A word goes when a window of ``length`` words that covers it also occurs
     in a document with a smaller doc_id; the first document keeps the passage.
@@ -132,11 +135,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, carry
     Rows without a doc_id keep every word too.  ``row`` holds the columns of
     ``docs`` named in ``carry``; others are left behind.
     """
-    spans = maximal_repeats(repeated_windows(docs, length), length)
     row = F.struct(*carry) if carry else F.lit(None).cast("boolean")
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row"))
-    schema = whole.select("doc_id", "row").schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return whole.join(spans, "doc_id", "left").select("doc_id", "text", "row", "spans").mapInArrow(_cut, schema)
+    spans = maximal_repeats(repeated_windows(whole, length), length)
+    schema = (whole.select("doc_id", "text", "row").schema
+              .add("n_words", "long").add("n_removed", "long").add("kept_text", "string"))
+    return whole.join(spans, "doc_id", "left").mapInArrow(_cut, schema)
 
 
 def document_passages_removed(spark: SparkSession, folder: str) -> DataFrame:

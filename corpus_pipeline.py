@@ -37,10 +37,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep a passage of 50 words or more in its first document only.  Texts
     without such a passage stay as they are."""
-    cut = repeated_passages.remove_repeated_passages(docs, carry=("text", "lang", "source", "n_chars"))
+    cut = repeated_passages.remove_repeated_passages(docs, carry=("lang", "source", "n_chars"))
     changed = F.col("n_removed") > 0
     return cut.select(
-        "doc_id", F.when(changed, F.col("kept_text")).otherwise(F.col("row.text")).alias("text"), "row.lang", "row.source",
+        "doc_id", F.when(changed, F.col("kept_text")).otherwise(F.col("text")).alias("text"), "row.lang", "row.source",
         F.when(changed, F.length("kept_text").cast("long")).otherwise(F.col("row.n_chars")).alias("n_chars"))
 
 
