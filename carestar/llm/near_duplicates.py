@@ -28,6 +28,11 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 36, 5
 RING = 1 << 16
+#: Least share of equal coordinates for a pair to be counted in full: 4.6 standard
+#: errors below the similarity, which 2 in a million links miss.
+LIKELY = 0.6
+#: Documents that are compared with as many others at once.
+BLOCK = 200
 
 _rng = np.random.default_rng(7919)
 _SCATTER = _rng.permutation(RING)
@@ -75,10 +80,49 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(text.as_py()).tobytes() for text in batch.column("text")]
+        sets = [shingle_set(text.as_py()) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(sets, pa.binary())],
-            ["doc_id", "shingles"])
+            [batch.column("doc_id").cast(pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary()),
+             pa.array([signature(x).tobytes() for x in sets], pa.binary())],
+            ["doc_id", "shingles", "coordinates"])
+
+
+def block_links(left: list[dict], right: list[dict]) -> list[tuple[int, int]]:
+    """Links between two blocks that join different components.
+
+    Pairs that share a band and agree on enough coordinates are counted in
+    full.  Components joined on the way aren't compared again, so there are
+    fewer links than documents.
+    """
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    coordinates = np.stack([np.frombuffer(m["coordinates"], np.uint16) for m in right])
+    sets = [np.frombuffer(m["shingles"], np.uint64) for m in right]
+    links = []
+    for own in left:
+        same = coordinates == np.frombuffer(own["coordinates"], np.uint16)
+        likely = same.mean(axis=1) >= LIKELY
+        likely &= same.reshape(len(right), BANDS, BAND_ROWS).all(axis=2).any(axis=1)
+        shingles = np.frombuffer(own["shingles"], np.uint64)
+        for k in np.flatnonzero(likely).tolist():
+            a, b = root(own["component"]), root(right[k]["component"])
+            if a != b and similar(shingles, sets[k]):
+                parent[a] = b
+                links.append((own["doc_id"], right[k]["doc_id"]))
+    return links
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for left, right in zip(batch.column("block"), batch.column("other")):
+            links = block_links(left.as_py(), right.as_py())
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -103,6 +147,7 @@ def _close_sizes(a: str, b: str) -> Column:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The candidate pairs (a, b) whose full sets are similar enough."""
+    sets = sets.select("doc_id", "shingles")
     return (pairs.join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "right"}), "b")
             .join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "left"}), "a")
             .select("a", "b", "left", "right").mapInArrow(_keep_similar, "a long, b long"))
@@ -117,7 +162,46 @@ def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
     joined = (connected_components(ends)
               .select(F.col("node").alias("component"), F.col("component").alias("now")))
     return checkpointed(members.join(joined, "component", "left")
-                        .select("band", "doc_id", "size", F.coalesce("now", "component").alias("component")))
+                        .select("band", "doc_id", "size", "met", F.coalesce("now", "component").alias("component")))
+
+
+def _leader_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's leader, unless they are joined already."""
+    return (members.join(leaders, "band")
+            .where((F.col("component") != F.col("lead.component")) & _close_sizes("size", "lead.size"))
+            .select(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).distinct())
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """The member of each bucket that meets most others in all its buckets;
+    the original of a group of edited copies is nearer to them than they are
+    to each other, and so leads."""
+    order = F.struct((-F.col("met")).alias("met"), "doc_id", "size", "component")
+    return members.groupBy("band").agg(F.min(order).alias("lead"))
+
+
+def _open_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components that still meet in some bucket.
+
+    Documents that such buckets connect form a group.  Groups are cut into
+    blocks, and blocks are compared with each other, so no task holds a whole
+    group and each set is sent once for each block that it meets.
+    """
+    unsettled = (members.groupBy("band").agg(F.min("doc_id").alias("a"), F.min("component").alias("low"),
+                                             F.max("component").alias("high"))
+                 .where("low < high").select("band", "a"))
+    groups = checkpointed(connected_components(
+        members.join(unsettled, "band").select("a", F.col("doc_id").alias("b")).distinct()))
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    placed = groups.join(sizes, "component").select(
+        F.col("component").alias("group"), F.col("node").alias("doc_id"), F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    own = members.select("doc_id", "component").distinct()
+    blocks = checkpointed(
+        placed.join(own, "doc_id").join(sets, "doc_id").groupBy("group", "part")
+        .agg(F.collect_list(F.struct("doc_id", "component", "coordinates", "shingles")).alias("block")))
+    others = blocks.select("group", F.col("part").alias("other_part"), F.col("block").alias("other"))
+    return (blocks.join(others, "group").where("part <= other_part")
+            .select("block", "other").mapInArrow(_compare_blocks, "a long, b long"))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -132,9 +216,10 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
     Equal sets are folded into one representative before banding, so a group
     of exact copies costs one row.  In a bucket, members are first compared
-    with one leader, not with each other; only members that stay in different
-    components after two leaders are compared pairwise, which settles every
-    candidate link without listing the pairs of a group of near copies.
+    with one leader, not with each other.  Members that are in different
+    components after two leaders are compared in blocks, by signature and then
+    in full, which settles every candidate link; only links that join
+    components leave a task.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     sketches = checkpointed(docs.mapInArrow(
@@ -144,30 +229,17 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"),
              F.first("bands").alias("bands")))
     banded = classes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc_id"), "size")
-    crowded = (banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-               .where("low < high").select("band"))
+    crowded = (banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     members = checkpointed(banded.join(crowded, "band").withColumn("component", F.col("doc_id")))
-    wanted = members.select("doc_id").distinct()
-    sets = checkpointed(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"])
-                        .mapInArrow(_sets, "doc_id long, shingles binary"))
-
-    for order in (F.col("doc_id"), F.xxhash64("doc_id")):
-        leaders = members.groupBy("band").agg(
-            F.min(F.struct(order.alias("o"), "doc_id", "size", "component")).alias("lead"))
-        pairs = (members.join(leaders, "band")
-                 .where((F.col("component") != F.col("lead.component")) & _close_sizes("size", "lead.size"))
-                 .select(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).distinct())
-        members = _merged(members, _confirmed(pairs, sets))
-
-    open_bands = (members.groupBy("band")
-                  .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low < high").select("band"))
-    left = checkpointed(members.join(open_bands, "band"))
-    right = left.select("band", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "component")])
-    pairs = (left.join(right, "band")
-             .where((F.col("component") < F.col("component_b")) & _close_sizes("size", "size_b"))
-             .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    members = _merged(members, _confirmed(pairs, sets))
+    wanted = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    members = members.join(wanted, "doc_id").drop("n")
+    sets = checkpointed(docs.join(wanted.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
+                        .mapInArrow(_sets, "doc_id long, shingles binary, coordinates binary"))
+
+    members = _merged(members, _confirmed(_leader_pairs(members, _leaders(members)), sets))
+    outside = members.join(_leaders(members), "band").where("component != lead.component").select(members["*"])
+    members = _merged(members, _confirmed(_leader_pairs(members, _leaders(outside)), sets))
+    members = _merged(members, _open_links(members, sets))
 
     found = members.select(F.col("doc_id").alias("first_id"), "component").distinct()
     of_class = (classes.select("digest", "first_id").join(found, "first_id", "left")
