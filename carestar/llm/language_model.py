@@ -245,19 +245,19 @@ def score_documents(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     counts = checkpointed(word_counts(docs.where("NOT held_out")))
     vocabulary = Vocabulary.of(counts)
-    encoded = checkpointed(docs.mapInArrow(_encode(vocabulary), ENCODED))
+    encoded = checkpointed(docs.mapInArrow(_encode(vocabulary), ENCODED).withColumn("row", F.monotonically_increasing_id()))
     model = baum_welch(encoded.where("NOT held_out"), vocabulary.symbol_counts)
 
-    far = (encoded.select("doc_id", F.explode("far").alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("times"))
-           .join(counts.select("word", "n"), "word", "left").groupBy("doc_id")
+    far = (encoded.select("row", F.explode("far").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+           .join(counts.select("word", "n"), "word", "left").groupBy("row")
            .agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("far_log"),
                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_far")))
-    near = encoded.select("doc_id", "held_out", "symbols", "n_tokens", "n_near", "near_log", "rare_log").mapInArrow(
-        _likelihoods(model), "doc_id long, held_out boolean, n_tokens long, n_near long, near_log double, "
+    near = encoded.select("row", "doc_id", "held_out", "symbols", "n_tokens", "n_near", "near_log", "rare_log").mapInArrow(
+        _likelihoods(model), "row long, doc_id long, held_out boolean, n_tokens long, n_near long, near_log double, "
                              "rare_log double, hmm_log double")
     far_log = F.coalesce("far_log", F.lit(0.0))
     weight = float(np.log10(vocabulary.total + 0.5 * (vocabulary.distinct + 1)))
-    return near.join(far, "doc_id", "left").select(
+    return near.join(far, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_near") + F.coalesce("n_far", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         (F.col("near_log") + far_log - F.col("n_tokens") * weight).alias("base_score"),

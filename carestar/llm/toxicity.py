@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm.words import LOWER, PUNCTUATION, plain_word_hashes, word_spans
+from carestar.llm.storage import checkpointed
+from carestar.llm.words import LOWER, PUNCTUATION, plain_word_hashes, run_hashes, word_spans
 
 PREFIX_BYTES = 4
 #: Labelled documents of each class that the field learns from, at most.
@@ -32,6 +33,9 @@ LEAST_DOCUMENTS, LEAST_SHARE, LEAST_RATIO = 4, 0.01, 60
 WINDOW = 32
 FORGOTTEN = 128
 
+#: Copies are told by the least hash of their runs of so many words.
+COPY_WORDS = 3
+
 _PREFIX_SALT = np.uint64(0x5DEECE66D1234567)
 
 
@@ -134,6 +138,17 @@ def fit_field(known: np.ndarray, toxic: np.ndarray, weight: np.ndarray, features
     return Field(features, np.append(theta[:n], 0.0), float(theta[n]), np.exp(theta[n + 1:].reshape(2, 2)))
 
 
+def _copy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal for copies of a text, edited ones included with few exceptions."""
+    for batch in batches:
+        keys = []
+        for text in batch.column("text"):
+            words = plain_word_hashes(text.as_py(), PREFIX_BYTES)[0]
+            keys.append(int(run_hashes(words, min(COPY_WORDS, len(words))).view(np.int64).min()) if len(words) else 0)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(keys, pa.int64())], ["doc_id", "text", "toxic", "copy_key"])
+
+
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own = [np.unique(word_features(x.as_py())) for x in batch.column("text")]
@@ -169,15 +184,18 @@ def _labelled_windows(features: np.ndarray):
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Field:
     """A field learned from at most ``per_class`` toxic and as many clean
-    documents, chosen by a hash of the doc_id.
+    documents, chosen by a hash of the doc_id.  Copies in this sample count
+    once; else the ordinary words of a toxic text with many copies would seem toxic.
 
     Without toxic labels it has no features and every score is the same low one.
     """
     clean = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     pick = [clean.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
-    sample = (docs.select("doc_id", "text").join(F.broadcast(pick[0].union(pick[1])), "doc_id")
-              .select("text", "toxic"))
-    sizes = {r.toxic: r["count"] for r in pick[0].union(pick[1]).groupBy("toxic").count().collect()}
+    labelled = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(pick[0].union(pick[1])), "doc_id")
+    sample = checkpointed(
+        labelled.mapInArrow(_copy_keys, "doc_id long, text string, toxic int, copy_key long")
+        .groupBy("toxic", "copy_key").agg(F.min_by("text", "doc_id").alias("text")).select("text", "toxic"))
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     odds = (F.col("bad") + 0.5) / (sizes.get(1, 0) + 1) / ((F.col("good") + 0.5) / (sizes.get(0, 0) + 1))
     chosen = (sample.mapInArrow(_feature_counts, "feature long, bad long, good long")
               .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
