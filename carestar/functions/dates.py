@@ -10,13 +10,13 @@ from carestar.functions.text import trim_sql
 # Accepted date forms, tried in this order; each is checked for its shape
 # first so that Spark's lenient parser never reads '2023-001-05' or padding.
 DATE_FORMATS = (
-    ("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    ("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
-    ("^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$", "d-MMM-yyyy"),
+    ("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\\\z", "yyyy-M-d"),
+    ("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\\\\z", "M/d/yyyy"),
+    ("^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}\\\\z", "d-MMM-yyyy"),
 )
 
 # H:mm[:ss] with an hour 0-23 of one or two digits, minutes and seconds 00-59.
-TIME_PATTERN = "^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+TIME_PATTERN = "^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\\\\z"
 
 
 def parse_date_sql(x: str) -> str:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from carestar.functions.text import trim_sql
 
 # A plain decimal number: optional sign, digits with an optional fraction,
-# optional exponent.  Thousands separators, currency signs and inner spaces fail.
-NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# optional exponent.  Thousands separators, currency signs, inner spaces and
+# line breaks fail; \z is the very end, where $ would also match before a line break.
+NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\\\z"
 
 
 def parse_money_sql(x: str) -> str:

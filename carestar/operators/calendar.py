@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.dates import day_of_week, is_weekend
@@ -13,17 +13,14 @@ def date_bounds(dates: DataFrame, col: str = "d") -> DataFrame:
     return dates.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
 
 
-def date_spine(bounds: DataFrame, max_days: int | None = None) -> DataFrame:
+def date_spine(bounds: DataFrame) -> DataFrame:
     """One row per day from ``lo`` to ``hi`` inclusive; no rows for NULL bounds.
 
     The row count grows with the span of dates, never with the data, so the
-    single generating row is safe.  ``max_days`` optionally caps the span.
+    single generating row is safe.
     """
-    hi: Column = F.col("hi")
-    if max_days is not None:
-        hi = F.least(hi, F.date_add(F.col("lo"), max_days - 1))
     return (bounds.where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
-                  .select(F.explode(F.sequence(F.col("lo"), hi)).alias("date_key")))
+                  .select(F.explode(F.sequence("lo", "hi")).alias("date_key")))
 
 
 def calendar_attributes(days: DataFrame) -> DataFrame:

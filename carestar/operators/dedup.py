@@ -33,8 +33,7 @@ def dedup_latest(df: DataFrame, key: str, loaded_at: str,
               .drop(rn))
 
 
-# Most identical losing copies of one row that a single task re-emits; larger
-# groups are cut into chunks of this many copies, spread over tasks first.
+# Most identical losing copies of one row that a single task re-emits.
 COPIES_PER_TASK = 1_000_000
 
 
@@ -44,27 +43,20 @@ def superseded_rows(df: DataFrame, kept: DataFrame, key: str,
 
     Each distinct row is counted, +1 per raw copy and -1 for the kept copy,
     with a map-side partial sum, so a large group of exact copies crosses the
-    shuffle as a few counts; every losing copy is then returned once.  A row
-    with more than ``copies_per_task`` losing copies is cut into chunks that
-    are hashed to different tasks before the copies are re-emitted, so no
-    single task writes a hot group.
+    shuffle as a few counts; every losing copy is then returned once.  Copies
+    are cut into chunks of ``copies_per_task`` at most, which are hashed to
+    different tasks before they are re-emitted, so no task writes a hot group.
     """
     cols = df.columns
     n, chunk = "__copies", "__chunk"
     signed = (df.where(F.col(key).isNotNull()).withColumn(n, F.lit(1))
               .unionByName(kept.select(*cols).withColumn(n, F.lit(-1))))
     losing = signed.groupBy(*cols).agg(F.sum(n).alias(n)).where(F.col(n) > 0)
-    small = losing.where(F.col(n) <= copies_per_task)
-    big = (losing.where(F.col(n) > copies_per_task)
-           .withColumn(chunk, F.explode(F.expr(f"sequence(0L, ({n} - 1) div {copies_per_task})")))
-           .withColumn(n, F.least(F.lit(copies_per_task).cast("bigint"),
-                                  F.col(n) - F.col(chunk) * copies_per_task))
-           .repartition(_task_count(df), key, chunk)
-           .drop(chunk))
-    copies = F.explode(F.expr(f"sequence(1L, {n})"))
-    return (small.unionByName(big)
-            .select(*cols, copies.alias(chunk))
-            .drop(chunk))
+    chunks = (losing.withColumn(chunk, F.explode(F.expr(f"sequence(0L, ({n} - 1) div {copies_per_task})")))
+              .withColumn(n, F.least(F.lit(copies_per_task).cast("bigint"),
+                                     F.col(n) - F.col(chunk) * copies_per_task))
+              .repartition(_task_count(df), key, chunk).drop(chunk))
+    return chunks.select(*cols, F.explode(F.expr(f"sequence(1L, {n})")).alias(chunk)).drop(chunk)
 
 
 def _task_count(df: DataFrame) -> int:

@@ -22,16 +22,6 @@ def attribute_lookup(dim: DataFrame, key: str, attrs: Sequence[str],
                .agg(*[F.min(a).alias(a) for a in attrs]))
 
 
-def left_lookup(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left equi-join on ``key`` against a lookup that is unique on it.
-
-    No broadcast hint: the planner broadcasts only when the lookup's measured
-    size is under the threshold, and otherwise shuffles both sides; adaptive
-    execution splits skewed partitions.
-    """
-    return df.join(lookup, on=key, how="left")
-
-
 def star_join(fact: DataFrame, attributes: dict[str, tuple[DataFrame, str, list[str]]] | None = None,
               filters: list[tuple[DataFrame, str]] | None = None) -> DataFrame:
     """Join a fact towards the "one" side of its dimensions.

@@ -27,7 +27,8 @@ def _tiles(df: DataFrame, tab: str, tile: str, label: Column | str | None,
 
 
 def _ym(df: DataFrame) -> Column:
-    return F.format_string("%04d-%02d", F.col("year"), F.col("month"))
+    """Year and month; rows without a date have a label of their own, so that months add up to the totals."""
+    return F.when(F.col("year").isNull(), "undated").otherwise(F.format_string("%04d-%02d", F.col("year"), F.col("month")))
 
 
 def dashboard_tiles(star: Star, top_k: int = 10) -> DataFrame:
@@ -36,7 +37,7 @@ def dashboard_tiles(star: Star, top_k: int = 10) -> DataFrame:
     cards = kpis.overview_cards(a, b)
     rates = kpis.collection_rate(b)
     status = kpis.appointment_status_rates(a)
-    monthly = kpis.revenue_by_month(b).where(F.col("year").isNotNull())
+    monthly = kpis.revenue_by_month(b)
     vs_peak = kpis.revenue_vs_peak(b)
     halves = kpis.half_year_change(b)
     branches = kpis.branch_revenue_share(b, t, star.dim_doctor)
@@ -46,7 +47,7 @@ def dashboard_tiles(star: Star, top_k: int = 10) -> DataFrame:
         _tiles(cards, "overview", "revenue", None, "revenue"),
         _tiles(cards, "overview", "no_show_rate", None, "no_show_rate"),
         _tiles(monthly, "finance", "revenue_by_month", _ym(monthly), "revenue"),
-        _tiles(kpis.receivables_over_time(b).where(F.col("year").isNotNull())
+        _tiles(kpis.receivables_over_time(b)
                .transform(lambda d: d.withColumn("_ym", _ym(d))),
                "finance", "outstanding_by_month", "_ym", "outstanding"),
         _tiles(kpis.payment_status_mix(b), "finance", "amount_by_payment_status",
@@ -58,7 +59,7 @@ def dashboard_tiles(star: Star, top_k: int = 10) -> DataFrame:
         _tiles(branches, "finance", "branch_revenue_share", "hospital_branch", "share"),
         _tiles(kpis.revenue_by_doctor(b, t, star.dim_doctor), "finance", "revenue_by_doctor",
                "doctor_id", "revenue"),
-        _tiles(kpis.visits_by_month(a).where(F.col("year").isNotNull())
+        _tiles(kpis.visits_by_month(a)
                .transform(lambda d: d.withColumn("_ym", _ym(d))),
                "operations", "visits_by_month", "_ym", "appointments"),
         _tiles(kpis.visits_by_specialization(a, star.dim_doctor), "operations",

@@ -72,54 +72,83 @@ def _staged_snapshot(spark: SparkSession, folder: str, purpose: str) -> Staged:
     return snapshot_staged(spark, _staged(spark, folder), fresh_run_dir(spark, purpose))
 
 
+def _work_dir(spark: SparkSession, purpose: str) -> str:
+    """Where a job keeps its tables: below the folder that the session setting
+    ``carestar.warehouse`` names, so that runs continue each other's work, else a new one."""
+    from carestar.session import fresh_run_dir
+    shared = spark.conf.get("carestar.warehouse", None)
+    return f"{shared.rstrip('/')}/{purpose}" if shared else fresh_run_dir(spark, purpose)
+
+
+def _warehouse(spark: SparkSession):
+    from carestar.sources.layers import Warehouse
+    return Warehouse(spark, _work_dir(spark, "layers"))
+
+
+def _published_view(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    """The staging view over the raw table of ``folder``; it follows later reloads."""
+    e, wh = staging.ENTITIES[entity], _warehouse(spark)
+    with wh.step():
+        wh.attach_table("raw", e.raw_table, f"{folder}/{e.raw_table}.parquet")
+        wh.publish_view("staging", e.model, staging.staging_view_sql(e, f"`raw`.`{e.raw_table}`"))
+    return wh.table("staging", e.model)
+
+
+def _published_table(spark: SparkSession, folder: str, mart: str) -> DataFrame:
+    """The mart built from ``folder``, written as a table that replaces the one before."""
+    wh = _warehouse(spark)
+    wh.publish_table(getattr(_star(spark, folder), mart), "analytics", mart)
+    return wh.table("analytics", mart)
+
+
 # ----------------------------------------------------------------- staging
 
 
 def stg_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return _lazy_staged(spark, folder).patients
+    return _published_view(spark, folder, "patients")
 
 
 def stg_doctors(spark: SparkSession, folder: str) -> DataFrame:
-    return _lazy_staged(spark, folder).doctors
+    return _published_view(spark, folder, "doctors")
 
 
 def stg_appointments(spark: SparkSession, folder: str) -> DataFrame:
-    return _lazy_staged(spark, folder).appointments
+    return _published_view(spark, folder, "appointments")
 
 
 def stg_treatments(spark: SparkSession, folder: str) -> DataFrame:
-    return _lazy_staged(spark, folder).treatments
+    return _published_view(spark, folder, "treatments")
 
 
 def stg_billing(spark: SparkSession, folder: str) -> DataFrame:
-    return _lazy_staged(spark, folder).billing
+    return _published_view(spark, folder, "billing")
 
 
 # ------------------------------------------------------------------- marts
 
 
 def dim_patient(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_patient
+    return _published_table(spark, folder, "dim_patient")
 
 
 def dim_doctor(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_doctor
+    return _published_table(spark, folder, "dim_doctor")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_date
+    return _published_table(spark, folder, "dim_date")
 
 
 def fct_appointments(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).fct_appointments
+    return _published_table(spark, folder, "fct_appointments")
 
 
 def fct_treatments(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).fct_treatments
+    return _published_table(spark, folder, "fct_treatments")
 
 
 def fct_billing(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).fct_billing
+    return _published_table(spark, folder, "fct_billing")
 
 
 # -------------------------------------------------------------------- KPIs
@@ -325,12 +354,6 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 # ------------------------------------------------- ingest, build and refresh
 
 
-def _warehouse(spark: SparkSession, purpose: str):
-    from carestar.session import fresh_run_dir
-    from carestar.sources.layers import Warehouse
-    return Warehouse(spark, fresh_run_dir(spark, purpose))
-
-
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/extract_lines.parquet")
 
@@ -343,13 +366,13 @@ def extract_parse(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed extracts of ``folder`` into a new warehouse's raw layer."""
     from carestar.plans.pipeline import ingest_raw_extracts as ingest
-    return ingest(_warehouse(spark, "ingest_raw_extracts"), _lines(spark, folder))
+    return ingest(_warehouse(spark), _lines(spark, folder))
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Attach the raw tables of ``folder``, publish staging, write the six marts."""
     from carestar.plans.pipeline import attach_raw_folder, build_star_schema as build, publish_staging
-    wh = _warehouse(spark, "build_star_schema")
+    wh = _warehouse(spark)
     attach_raw_folder(wh, folder)
     return build(wh, publish_staging(wh))
 
@@ -357,7 +380,7 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
     from carestar.plans.pipeline import (attach_raw_folder, build_star_schema as build,
                                          publish_staging, table_catalog as catalog)
-    wh = _warehouse(spark, "table_catalog")
+    wh = _warehouse(spark)
     attach_raw_folder(wh, folder)
     build(wh, publish_staging(wh))
     return catalog(wh)
@@ -365,32 +388,33 @@ def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: the raw tables of ``folder`` as the raw layer, the landed
-    extracts ingested over them, then staging, marts and checks."""
-    from carestar.plans.pipeline import attach_raw_folder, refresh_all as refresh
-    wh = _warehouse(spark, "refresh_all")
+    extracts ingested over them, then staging, marts and checks.  Returns the
+    check report, also when checks failed."""
+    from carestar.plans.pipeline import RefreshFailed, attach_raw_folder, refresh_all as refresh
+    wh = _warehouse(spark)
     attach_raw_folder(wh, folder)
-    return refresh(wh, _lines(spark, folder))
+    try:
+        return refresh(wh, _lines(spark, folder))
+    except RefreshFailed as failure:
+        if failure.report is None:
+            raise
+        return failure.report
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """All dashboard tiles, published as one analytics table and read back."""
     from carestar.plans.dashboard import dashboard_tiles
-    wh = _warehouse(spark, "dashboard_refresh")
+    wh = _warehouse(spark)
     star = build_star(_staged_snapshot(spark, folder, "dashboard_refresh"))
     wh.publish_table(dashboard_tiles(star), "analytics", "dashboard_tiles")
     return wh.table("analytics", "dashboard_tiles")
 
 
-def appointments_upsert(spark: SparkSession, folder: str, loads_per_commit: int = 365) -> DataFrame:
-    """Merge every raw appointment load into a new persistent staged table.
-
-    The backlog is caught up a year of daily loads per commit; the result is
-    the same as one commit per load.
-    """
-    from carestar.session import fresh_run_dir
+def appointments_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every raw appointment load that isn't applied yet into a persistent staged table."""
     from carestar.streaming.upsert import MergedTable, apply_loads
-    table = MergedTable(spark, fresh_run_dir(spark, "appointments_upsert"))
-    apply_loads(table, _raw(spark, folder).appointments, loads_per_commit)
+    table = MergedTable(spark, _work_dir(spark, "appointments"))
+    apply_loads(table, _raw(spark, folder).appointments)
     return table.staged()
 
 

@@ -49,7 +49,7 @@ def dim_doctor(doctors: DataFrame) -> DataFrame:
 
 
 def dim_date(appointments: DataFrame, treatments: DataFrame, billing: DataFrame,
-             patients: DataFrame, max_days: int | None = None) -> DataFrame:
+             patients: DataFrame) -> DataFrame:
     """Gap-free calendar over visit, treatment, bill and registration dates.
 
     Each source reduces to its own minimum and maximum before the four rows
@@ -60,7 +60,7 @@ def dim_date(appointments: DataFrame, treatments: DataFrame, billing: DataFrame,
                .unionByName(date_bounds(billing.select(F.col("bill_date").alias("d"))))
                .unionByName(date_bounds(patients.select(F.col("registration_date").alias("d")))))
     bounds = partial.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    return calendar_attributes(date_spine(bounds, max_days))
+    return calendar_attributes(date_spine(bounds))
 
 
 def status_flag(status: Column, value: str) -> Column:

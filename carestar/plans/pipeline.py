@@ -9,6 +9,7 @@ rerun after a stop at any point gives the same tables and report.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from datetime import timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +17,26 @@ from pyspark.sql import functions as F
 
 from carestar.plans import quality
 from carestar.plans.marts import build_star
-from carestar.plans.staging import (ENTITIES, LOADED_AT, SOURCE_FILE, RawTables, Staged,
+from carestar.plans.staging import (ENTITIES, LOADED_AT, SOURCE_FILE, Staged,
                                     snapshot_staged, staging_view_sql)
-from carestar.sources.extracts import (ENTITY_NAMES, bind_values, entity_of, header_width,
-                                       lines_with_header_names)
+from carestar.sources.extracts import (ENTITY_NAMES, bind_values, entity_of, header_lines, header_width,
+                                       lines_with_header_names, with_header_names)
 from carestar.session import run_token
 from carestar.sources.layers import Warehouse
 
+_log = logging.getLogger(__name__)
+
 MART_NAMES = ("dim_patient", "dim_doctor", "dim_date", "fct_appointments", "fct_treatments",
               "fct_billing")
 
 
 class RefreshFailed(RuntimeError):
-    """A step of the refresh failed; later steps did not run."""
+    """A step of the refresh failed and later steps did not run, or a check
+    failed; then ``report`` holds the check report of the published tables."""
+
+    def __init__(self, message: str, report: DataFrame | None = None):
+        super().__init__(message)
+        self.report = report
 
 
 def load_instant(now: dt.datetime | None = None) -> str:
@@ -59,7 +67,8 @@ def ingest_raw_extracts(wh: Warehouse, lines: DataFrame, loaded_at: str | None =
 
     A raw table with at least one file is fully replaced by its files' rows;
     the others are untouched.  Returns file_name, table_name and rows per file.
-    Fails when a file has no header or names no known entity.
+    Fails when a file has no header, names no known entity or lacks its
+    entity's key column, and warns of columns that the raw table doesn't have.
     """
     spark = wh.spark
     stamp = loaded_at or load_instant()
@@ -67,15 +76,25 @@ def ingest_raw_extracts(wh: Warehouse, lines: DataFrame, loaded_at: str | None =
              .agg(F.count_if(F.col("line_number") == 1).alias("headers"),
                   F.count_if((F.col("line_number") > 1) & (F.col("line") != "")).alias("rows"))
              .withColumn("entity", entity_of(F.col("file_name"))))
-    report = files.select("file_name", F.concat(F.lit("raw_"), F.col("entity")).alias("table_name"),
-                          F.col("rows").cast("bigint"), "headers", "entity")
+    width = header_width(lines)
+    names = with_header_names(header_lines(lines), width).select("file_name", "names")
+    report = files.where("headers = 1").join(names, "file_name").unionByName(
+        files.where("headers != 1"), allowMissingColumns=True).select(
+        "file_name", F.concat(F.lit("raw_"), F.col("entity")).alias("table_name"),
+        F.col("rows").cast("bigint"), "headers", "entity", "names")
     # One row per landed file: the file list decides which tables are replaced.
     summary = report.collect()
     bad = [r["file_name"] for r in summary
            if r["headers"] != 1 or r["entity"] not in ENTITY_NAMES]
     if bad:
         raise RefreshFailed(f"unreadable extract files: {sorted(bad)[:10]}")
-    records = raw_rows_from_extracts(lines, stamp)
+    for r in summary:
+        columns, entity = {n for n in r["names"] if n}, ENTITIES[r["entity"]]
+        if entity.key not in columns:
+            raise RefreshFailed(f"{r['file_name']} has no column {entity.key}")
+        if columns - set(entity.columns):
+            _log.warning("%s has unknown columns: %s", r["file_name"], sorted(columns - set(entity.columns)))
+    records = raw_rows_from_extracts(lines, stamp, width)
     wh.publish_tables({ENTITIES[e].raw_table: raw_table_rows(records, e)
                        for e in sorted({r["entity"] for r in summary})}, "raw")
     rows = [(r["file_name"], r["table_name"], int(r["rows"])) for r in summary]
@@ -143,14 +162,30 @@ def table_catalog(wh: Warehouse) -> DataFrame:
         "layer", "relation", "kind", "column_name", "position", "data_type", "rows")
 
 
+def run_checks(wh: Warehouse, staged: Staged | None = None) -> DataFrame:
+    """The check report of the published tables.
+
+    ``staged`` may hold the rows that the marts were built from; without it the
+    published staging views are read.  Raises ``RefreshFailed`` with the
+    report when a check fails.
+    """
+    staged = staged or Staged(**{n: wh.table("staging", e.model) for n, e in ENTITIES.items()})
+    rows = quality.quality_report(staged, published_star(wh)).collect()
+    report = wh.spark.createDataFrame(
+        [tuple(r) for r in rows],
+        "model string, column_name string, check_name string, failures bigint, passed boolean")
+    failed = [f"{r['model']}.{r['column_name']}:{r['check_name']}" for r in rows if not r["passed"]]
+    if failed:
+        raise RefreshFailed(f"{len(failed)} checks failed: {failed[:10]}", report)
+    return report
+
+
 def refresh_all(wh: Warehouse, lines: DataFrame | None = None,
-                as_of: dt.date | str | None = None, loaded_at: str | None = None,
-                raise_on_failed_checks: bool = False) -> DataFrame:
+                as_of: dt.date | str | None = None, loaded_at: str | None = None) -> DataFrame:
     """Ingest (when extract lines are given), stage, build marts, check.
 
     Returns the check report of the tables built.  A failing step raises
-    ``RefreshFailed`` and stops the run; with ``raise_on_failed_checks`` a
-    failed check also ends the run as failed, after publishing.
+    ``RefreshFailed`` and stops the run; so do failed checks, after publishing.
     """
     steps = []
     try:
@@ -162,22 +197,8 @@ def refresh_all(wh: Warehouse, lines: DataFrame | None = None,
         steps.append("marts")
         _, snapshot = _build_marts(wh, staged, as_of)
         steps.append("checks")
-        # Staging checks read the snapshot the marts were built from: the
-        # same rows as the views at build time, without a second dedup.
-        report = quality.quality_report(snapshot, published_star(wh))
-        rows = report.collect()
+        return run_checks(wh, snapshot)
     except RefreshFailed:
         raise
     except Exception as exc:
         raise RefreshFailed(f"step '{steps[-1] if steps else 'start'}' failed: {exc}") from exc
-    result = wh.spark.createDataFrame(
-        [tuple(r) for r in rows],
-        "model string, column_name string, check_name string, failures bigint, passed boolean")
-    if raise_on_failed_checks and not all(r["passed"] for r in rows):
-        failed = [f"{r['model']}.{r['column_name']}:{r['check_name']}" for r in rows if not r["passed"]]
-        raise RefreshFailed(f"{len(failed)} checks failed: {failed[:10]}")
-    return result
-
-
-def raw_tables(wh: Warehouse) -> RawTables:
-    return RawTables.from_catalog(wh.spark, "raw")

@@ -224,23 +224,3 @@ def snapshot_staged(spark: SparkSession, staged: Staged, folder: str) -> Staged:
     with ThreadPoolExecutor(max_workers=len(fields(staged))) as pool:
         names = list(pool.map(write, staged.items()))
     return Staged(**{n: spark.read.parquet(f"{folder}/{n}") for n in names})
-
-
-def stg_patients(raw: DataFrame) -> DataFrame:
-    return stage(PATIENTS, raw)
-
-
-def stg_doctors(raw: DataFrame) -> DataFrame:
-    return stage(DOCTORS, raw)
-
-
-def stg_appointments(raw: DataFrame) -> DataFrame:
-    return stage(APPOINTMENTS, raw)
-
-
-def stg_treatments(raw: DataFrame) -> DataFrame:
-    return stage(TREATMENTS, raw)
-
-
-def stg_billing(raw: DataFrame) -> DataFrame:
-    return stage(BILLING, raw)

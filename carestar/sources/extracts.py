@@ -70,7 +70,8 @@ def _null_if_token(v: Column) -> Column:
 
 
 def with_header_names(df: DataFrame, width: int, strict_width: bool = False) -> DataFrame:
-    """Adds ``names``: the lower-cased field names of the ``header`` column.
+    """Adds ``names``: the lower-cased field names of the ``header`` column by
+    position, NULL where a name is blank.  A repeated name fails the job.
 
     With ``strict_width`` the header is read one field wider and the job
     fails if that extra field exists, so a too-narrow schema never binds
@@ -83,18 +84,24 @@ def with_header_names(df: DataFrame, width: int, strict_width: bool = False) ->
         fields = F.when(fields[width].isNull(), F.slice(fields, 1, width)).otherwise(
             F.raise_error(F.concat(F.lit(f"extract header wider than {width} columns in "),
                                    F.col("file_name"))))
-    names = F.transform(F.filter(fields, lambda x: x.isNotNull()), lambda x: F.lower(x))
-    return df.withColumn("names", names).drop("_header_fields")
+    names = F.transform(fields, lambda x: F.when(F.trim(x) != "", F.lower(x)))
+    named = F.filter("names", lambda x: x.isNotNull())
+    return (df.withColumn("names", names).drop("_header_fields")
+            .withColumn("names", F.when(F.size(F.array_distinct(named)) == F.size(named), F.col("names")).otherwise(
+                F.raise_error(F.concat(F.lit("extract header repeats a name in "), F.col("file_name"))))))
 
 
 def bind_values(df: DataFrame, width: int) -> DataFrame:
     """Adds ``fields``: a map from each header name to the record's value.
 
     NULL for a missing field or a missing-value token (exact, case-sensitive).
+    Values under a blank header name are left out.
     """
     df = with_csv_fields(df, "line", "_values", width)
-    values = F.transform(F.slice(F.col("_values"), 1, F.size("names")), _null_if_token)
-    return df.withColumn("fields", F.map_from_arrays(F.col("names"), values)).drop("_values")
+    pairs = F.zip_with("names", "_values", lambda name, value: F.struct(
+        name.alias("name"), _null_if_token(value).alias("value")))
+    return df.withColumn("fields", F.map_from_entries(
+        F.filter(pairs, lambda pair: pair["name"].isNotNull()))).drop("_values")
 
 
 def bind_fields(with_header: DataFrame, width: int, strict_width: bool = False) -> DataFrame:
@@ -107,10 +114,13 @@ def lines_with_header_names(lines: DataFrame, width: int) -> DataFrame:
 
     Headers are parsed once per file before the join; the header side has
     one row per file, which adaptive execution broadcasts when its measured
-    size allows and otherwise joins with skewed files split.
+    size allows and otherwise joins with skewed files split.  Records of a file
+    without a header line fail the job.
     """
     names = with_header_names(header_lines(lines), width).select("file_name", "names")
-    return record_lines(lines).join(names, "file_name", "inner")
+    missing = F.raise_error(F.concat(F.lit("extract file without a header line: "), F.col("file_name")))
+    return (record_lines(lines).join(names, "file_name", "left")
+            .withColumn("names", F.when(F.col("names").isNull(), missing).otherwise(F.col("names"))))
 
 
 def parsed_records(lines: DataFrame, width: int | None = None) -> DataFrame:

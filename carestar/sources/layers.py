@@ -85,12 +85,19 @@ class Warehouse:
                         schema: StructType | None = None) -> None:
         """Point ``layer.name`` at ``location``; external files are never dropped.
 
+        A table whose columns stay the same is switched in place, so readers
+        always find it; only one with other columns is created anew.
+
         With ``schema`` (known when the job wrote the files) the catalog skips
         reading the Parquet footers back.
         """
         self.ensure_layer(layer)
         qualified = f"`{layer}`.`{name}`"
         kind = self._existing_kind(layer, name)
+        if kind not in (None, "VIEW") and schema is not None and self._same_columns(qualified, schema):
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(qualified)
+            return
         if kind is not None:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
         columns = ""
@@ -99,6 +106,10 @@ class Warehouse:
                                       for f in schema.fields) + ")"
         self.spark.sql(f"CREATE TABLE {qualified}{columns} USING parquet LOCATION '{location}'")
 
+    def _same_columns(self, qualified: str, schema: StructType) -> bool:
+        old = self.spark.table(qualified).schema
+        return [(f.name, f.dataType) for f in old] == [(f.name, f.dataType) for f in schema]
+
     def _register_view(self, layer: str, name: str, sql: str) -> None:
         self.ensure_layer(layer)
         qualified = f"`{layer}`.`{name}`"

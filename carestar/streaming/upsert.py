@@ -1,15 +1,14 @@
 """Incremental merge of raw appointment loads into a persistent staged table.
 
-The table keeps, per raw ``appointment_id``, the raw row that wins staging's
-dedup order (latest load, then the data columns).  Merging is "keep the
-winner of old and new", which is associative and idempotent: applying loads
-one by one, several at once, or a load twice gives the same table.
-
-Storage is copy-on-write by hash bucket of the key.  A commit rewrites only
-the buckets its new rows touch, then appends one row to a commit log naming
-the current folder of every bucket and the last applied ``_loaded_at``.  A
-run that stops before its commit leaves unreferenced folders and changes
-nothing; the next run resumes after the last committed load.
+A load is one pair of ``_loaded_at`` and ``_source_file``.  Applying loads
+appends the rows of each that win staging's dedup order among the new ones, so
+a load writes in proportion to its own size; reading keeps the winner of all
+appended rows.  Keeping a winner is associative and idempotent: loads applied
+late, in another order, several at once or twice give the same table.
+
+Each write goes to a new folder that also lists its loads, and counts from the
+moment a row of the commit log names it.  A run that stops before that changes
+nothing, and the next run applies whatever load no commit lists.
 """
 
 from __future__ import annotations
@@ -23,116 +22,83 @@ from carestar.operators.dedup import dedup_latest
 from carestar.plans.staging import APPOINTMENTS, LOADED_AT, SOURCE_FILE, Entity
 from carestar.session import path_exists, run_token
 
-COMMIT_SCHEMA = "seq bigint, last_loaded_at string, buckets map<int,string>, committed_at string"
+COMMIT_SCHEMA = "seq bigint, folder string, replaces_earlier boolean, committed_at string"
+LOAD = [LOADED_AT, SOURCE_FILE]
 
 
 class MergedTable:
-    """A persistent, bucketed table of dedup winners for one entity."""
+    """A persistent table of dedup winners for one entity, under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, entity: Entity = APPOINTMENTS,
-                 buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, entity: Entity = APPOINTMENTS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.entity = entity
-        self.buckets = buckets
-        self._known = None
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
-    def _columns(self) -> list[str]:
-        return list(self.entity.columns) + [LOADED_AT, SOURCE_FILE]
-
-    def last_commit(self):
-        """The latest commit as a dict, or None before the first commit.
-
-        Read from the log once; afterwards this object's own commits keep it
-        current.
-        """
-        if self._known is None and path_exists(self.spark, self._log):
-            log = self.spark.read.parquet(self._log)
-            rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
-            if rows:
-                self._known = rows[0].asDict()
-        return self._known
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.entity.key)), F.lit(self.buckets)).cast("int")
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        schema = ", ".join(f"`{c}` string" for c in self._columns())
-        if not paths:
+    def _commits(self) -> list:
+        """The commits that hold the table: the last compaction and those after it."""
+        if not path_exists(self.spark, self._log):
+            return []
+        commits = self.spark.read.parquet(self._log).orderBy("seq").collect()
+        bases = [k for k, c in enumerate(commits) if c["replaces_earlier"]]
+        return commits[bases[-1] if bases else 0:]
+
+    def _read(self, part: str, columns: list[str]) -> DataFrame:
+        schema = ", ".join(f"`{c}` string" for c in columns)
+        folders = [f"{c['folder']}/{part}" for c in self._commits()]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def applied_loads(self) -> DataFrame:
+        """(_loaded_at, _source_file) of every load applied so far."""
+        return self._read("loads", LOAD)
 
     def winners(self) -> DataFrame:
-        """The kept raw rows of every key (current version of all buckets)."""
-        commit = self.last_commit()
-        return self._read(sorted(commit["buckets"].values()) if commit else [])
+        """The kept raw row of every key."""
+        return self._deduplicated(self._read("rows", [*self.entity.columns, *LOAD]))
 
     def staged(self) -> DataFrame:
         """The table in staged form: the entity's staging rules over the winners."""
         return self.winners().selectExpr(*self.entity.projection())
 
-    def merge(self, rows: DataFrame, last_loaded_at: str) -> None:
-        """Merge raw ``rows`` (one or more loads) and commit up to ``last_loaded_at``."""
-        commit = self.last_commit()
-        current = dict(commit["buckets"]) if commit else {}
-        seq = (commit["seq"] + 1) if commit else 0
-        new = (rows.select(*self._columns()).where(F.col(self.entity.key).isNotNull())
-               .withColumn("_bucket", self._bucket()))
-        # Bucket ids are at most ``buckets`` small integers.
-        touched = sorted(r["_bucket"] for r in new.select("_bucket").distinct().collect())
-        if touched:
-            old_paths = [current[b] for b in touched if b in current]
-            old = self._read(old_paths).withColumn("_bucket", self._bucket())
-            merged = dedup_latest(old.unionByName(new), self.entity.key, LOADED_AT,
-                                  self.entity.tiebreak)
-            version = f"{self.root}/data/{run_token()}"
-            # Rebalance rather than repartition by bucket: adaptive execution
-            # splits a bucket that outgrows the advisory partition size over
-            # several writers (several files in its folder) and packs small
-            # buckets together, so a hot bucket never lands on one task.
-            (merged.hint("rebalance", "_bucket").write.partitionBy("_bucket")
-             .mode("errorifexists").parquet(version))
-            current.update({b: f"{version}/_bucket={b}" for b in touched})
-        stamp = datetime.now(timezone.utc).isoformat()
-        self.spark.createDataFrame([(seq, last_loaded_at, current, stamp)], COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self._log)
-        self._known = {"seq": seq, "last_loaded_at": last_loaded_at, "buckets": current,
-                       "committed_at": stamp}
-
-
-def pending_loads(raw: DataFrame, after: str | None) -> list[str]:
-    """Distinct load instants later than ``after``, ascending (one per daily load)."""
-    loads = raw.select(LOADED_AT).distinct()
-    if after is not None:
-        loads = loads.where(F.col(LOADED_AT) > after)
-    return [r[LOADED_AT] for r in loads.orderBy(LOADED_AT).collect()]
-
-
-def apply_loads(table: MergedTable, raw: DataFrame, loads_per_commit: int = 1) -> int:
-    """Apply every load after the last committed one, oldest first.
-
-    ``loads_per_commit`` consecutive loads are merged per commit; 1 is the
-    daily job, a larger value catches up a backlog with the same result.
-    Returns the number of commits made.
-    """
-    commit = table.last_commit()
-    loads = pending_loads(raw, commit["last_loaded_at"] if commit else None)
-    commits = 0
-    for i in range(0, len(loads), max(1, loads_per_commit)):
-        group = loads[i:i + loads_per_commit]
-        lo, hi = group[0], group[-1]
-        rows = raw.where((F.col(LOADED_AT) >= lo) & (F.col(LOADED_AT) <= hi))
-        table.merge(rows, hi)
-        commits += 1
-    return commits
+    def _deduplicated(self, rows: DataFrame) -> DataFrame:
+        return dedup_latest(rows.select(*self.entity.columns, *LOAD), self.entity.key, LOADED_AT,
+                            self.entity.tiebreak)
+
+    def _commit(self, rows: DataFrame, folder: str, replaces_earlier: bool) -> None:
+        rows.write.parquet(f"{folder}/rows")
+        commits = self._commits()
+        row = (commits[-1]["seq"] + 1 if commits else 0, folder, replaces_earlier,
+               datetime.now(timezone.utc).isoformat())
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+
+    def append(self, raw: DataFrame, loads: DataFrame) -> int:
+        """Append the rows of ``raw`` that belong to ``loads``; returns the number of loads."""
+        folder = f"{self.root}/data/{run_token()}"
+        loads.select(*LOAD).distinct().write.parquet(f"{folder}/loads")
+        written = self.spark.read.schema(f"{LOADED_AT} string, {SOURCE_FILE} string").parquet(f"{folder}/loads")
+        count = written.count()
+        if count:
+            self._commit(self._deduplicated(raw.join(written, LOAD, "left_semi")), folder, False)
+        return count
+
+    def compact(self) -> None:
+        """Rewrite the table as one set of files, so that reads no longer meet superseded rows."""
+        folder = f"{self.root}/data/{run_token()}"
+        self.applied_loads().distinct().write.parquet(f"{folder}/loads")
+        self._commit(self.winners(), folder, True)
+
+
+def apply_loads(table: MergedTable, raw: DataFrame) -> int:
+    """Apply every load of ``raw`` that the table doesn't list yet, however old
+    it is; returns their number."""
+    return table.append(raw, raw.select(*LOAD).distinct().join(table.applied_loads(), LOAD, "left_anti"))
 
 
 def reapply_load(table: MergedTable, raw: DataFrame, loaded_at: str) -> None:
     """Merge one load again (for repairs); the table does not change."""
-    commit = table.last_commit()
-    last = commit["last_loaded_at"] if commit else loaded_at
-    table.merge(raw.where(F.col(LOADED_AT) == loaded_at), max(last, loaded_at))
+    table.append(raw, raw.where(F.col(LOADED_AT) == loaded_at))

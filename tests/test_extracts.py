@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 
+import pytest
+
 from carestar.sources.extracts import LINE_SCHEMA, NULL_TOKENS, extract_parse
 
 
@@ -61,3 +63,17 @@ def test_parse_landed_lines(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/extract_lines.parquet")
     got = {tuple(r) for r in extract_parse(lines).collect()}
     assert got == brute_force_parse([tuple(r) for r in lines.collect()])
+
+
+# Made-up files: a blank header name, a repeated one and a file without a header.
+def test_blank_header_name_keeps_later_columns_in_place(spark):
+    lines = [("doctors_1.csv", 1, "doctor_id,,first_name"), ("doctors_1.csv", 2, "D1,junk,Ann")]
+    got = {(r.column_name, r.value) for r in extract_parse(spark.createDataFrame(lines, LINE_SCHEMA)).collect()}
+    assert got == {("doctor_id", "D1"), ("first_name", "Ann")}
+
+
+@pytest.mark.parametrize("header", [[("doctors_2.csv", 1, "doctor_id,email,EMAIL")], []])
+def test_unusable_header_names_the_file(spark, header):
+    lines = spark.createDataFrame([*header, ("doctors_2.csv", 2, "D1,a,b")], LINE_SCHEMA)
+    with pytest.raises(Exception, match="doctors_2.csv"):
+        extract_parse(lines).collect()

@@ -18,21 +18,23 @@ def _sorted(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_upsert_load_by_load_equals_staging(spark, odd, scratch):
+def test_upsert_in_steps_equals_staging(spark, odd, scratch):
     raw = spark.read.parquet(f"{odd}/raw_appointments.parquet")
     loads = [r[0] for r in raw.select("_loaded_at").distinct().orderBy("_loaded_at").collect()]
-    cut = loads[len(loads) // 2]
-    table = MergedTable(spark, scratch, buckets=8)
-    # First run stops half way; the second run resumes after the last commit.
-    apply_loads(table, raw.where(F.col("_loaded_at") <= cut), loads_per_commit=200)
-    apply_loads(table, raw, loads_per_commit=300)
-    want = _sorted(stage(APPOINTMENTS, raw))
+    table, want = MergedTable(spark, scratch), _sorted(stage(APPOINTMENTS, raw))
+    # The first run lacks an early load, which arrives after later ones.
+    late = F.col("_loaded_at") == loads[2]
+    apply_loads(table, raw.where(~late & (F.col("_loaded_at") <= loads[len(loads) // 2])))
+    apply_loads(table, raw.where(~late))
+    assert apply_loads(MergedTable(spark, scratch), raw) == raw.where(late).select("_source_file").distinct().count()
     assert _sorted(table.staged()) == want
     reapply_load(table, raw, loads[3])
+    table.compact()
     assert _sorted(table.staged()) == want
+    assert apply_loads(table, raw) == 0
 
 
-def test_upsert_one_load_per_commit(spark, scratch):
+def test_upsert_ignores_a_run_that_stopped(spark, scratch):
     schema = ("appointment_id string, patient_id string, doctor_id string, appointment_date string, "
               "appointment_time string, reason_for_visit string, status string, "
               "_loaded_at string, _source_file string")
@@ -43,10 +45,12 @@ def test_upsert_one_load_per_commit(spark, scratch):
             ("A2", "P2", "D2", "2024-01-02", "9:00", "Follow-up", "Cancelled", "2024-01-02T06:00:00.000000+00:00", "a2.csv"),
             (None, "P3", "D2", "2024-01-02", "9:00", "Follow-up", "Cancelled", "2024-01-02T06:00:00.000000+00:00", "a2.csv")]
     raw = spark.createDataFrame(rows, schema)
-    table = MergedTable(spark, scratch, buckets=4)
-    assert apply_loads(table, raw, loads_per_commit=1) == 3
-    assert apply_loads(table, raw, loads_per_commit=1) == 0
-    assert _sorted(table.staged()) == _sorted(stage(APPOINTMENTS, raw))
+    raw.limit(1).write.parquet(f"{scratch}/data/unfinished/rows")
+    table = MergedTable(spark, scratch)
+    assert table.staged().count() == 0
+    assert apply_loads(table, raw) == 3
+    assert apply_loads(table, raw) == 0
+    assert {(r.appointment_id, r.status) for r in table.staged().collect()} == {("A1", "Completed"), ("A2", "Cancelled")}
 
 
 def _land(rows, folder, name):

@@ -27,7 +27,6 @@ def test_calendar_empty_and_long_spans(spark):
     long = spark.createDataFrame([(dt.date(2000, 1, 1), dt.date(2000, 1, 1) + dt.timedelta(5999))],
                                  "lo date, hi date")
     assert date_spine(long).count() == 6000
-    assert date_spine(long, max_days=5000).count() == 5000
 
 
 def test_dim_date_has_no_gaps(spark, sf001):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carestar.plans.pipeline import (MART_NAMES, RefreshFailed, attach_raw_folder,
                                      build_star_schema, ingest_raw_extracts, publish_staging,
-                                     refresh_all, table_catalog)
+                                     refresh_all, run_checks, table_catalog)
 from carestar.plans import jobs
 from carestar.sources.extracts import LINE_SCHEMA
 from carestar.sources.layers import Warehouse
@@ -76,14 +76,33 @@ def test_refresh_twice_gives_the_same_report(spark, sf001, scratch):
     wh = Warehouse(spark, scratch)
     attach_raw_folder(wh, sf001)
     lines = spark.read.parquet(f"{sf001}/extract_lines.parquet")
-    first = _rows(refresh_all(wh, lines, loaded_at=STAMP))
-    second = _rows(refresh_all(wh, lines, loaded_at=STAMP))
-    assert first == second and len(first) == 31
-    # The landed extracts repeat keys, so some checks fail and a strict run
-    # ends as failed after publishing.
-    assert any(not passed for *_, passed in first)
-    with pytest.raises(RefreshFailed):
-        refresh_all(wh, lines, loaded_at=STAMP, raise_on_failed_checks=True)
+    # The landed extracts repeat keys, so the run ends as failed after publishing.
+    reports = []
+    for _ in range(2):
+        with pytest.raises(RefreshFailed) as failure:
+            refresh_all(wh, lines, loaded_at=STAMP)
+        reports.append(_rows(failure.value.report))
+    with pytest.raises(RefreshFailed) as alone:
+        run_checks(wh)
+    assert reports[0] == reports[1] == _rows(alone.value.report) and len(reports[0]) == 31
+
+
+def test_ingest_fails_without_the_key_column(spark, scratch):
+    # A made-up extract whose key column is misspelt.
+    lines = spark.createDataFrame([("doctors_1.csv", 1, "doctorid,email"), ("doctors_1.csv", 2, "D1,a")], LINE_SCHEMA)
+    with pytest.raises(RefreshFailed, match="doctors_1.csv has no column doctor_id"):
+        ingest_raw_extracts(Warehouse(spark, scratch), lines, STAMP)
+
+
+def test_models_are_published_and_views_follow_the_raw_table(spark, sf001, odd, scratch):
+    rows = jobs.stg_doctors(spark, sf001).count()
+    assert spark.catalog.getTable("staging.stg_doctors").tableType == "VIEW"
+    assert spark.table("staging.stg_doctors").count() == rows
+    Warehouse(spark, scratch).attach_table("raw", "raw_doctors", f"{odd}/raw_doctors.parquet")
+    assert _rows(spark.table("staging.stg_doctors")) == _rows(jobs.stg_doctors(spark, odd))
+    for folder in (sf001, odd):
+        published = _rows(jobs.dim_doctor(spark, folder))
+        assert _rows(spark.table("analytics.dim_doctor")) == published
 
 
 def test_relation_switches_between_view_and_table(spark, scratch):

@@ -7,8 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from carestar.functions.dates import exact_age, parse_date, parse_time
-from carestar.functions.numbers import parse_money, parse_whole_number
+from carestar.functions.dates import exact_age, parse_date, parse_date_sql, parse_time, parse_time_sql
+from carestar.functions.numbers import parse_money, parse_money_sql, parse_whole_number, parse_whole_number_sql
 from carestar.functions.text import full_name, mask_chars, title_case
 
 
@@ -78,3 +78,12 @@ def test_exact_age(spark):
          (None, dt.date(2026, 6, 20))], "dob date, as_of date")
     got = [r[0] for r in df.select(exact_age(F.col("dob"), F.col("as_of"))).collect()]
     assert got == [0, 0, 1, 36, None]
+
+
+def test_line_breaks_are_not_trimmed_from_numbers_and_times(spark):
+    # Made-up fields with a stray line ending.
+    row = spark.createDataFrame([("8:00\r", "12\n", "12.5\r", "2024-01-02\n", "8:00 ", " 12.5")],
+                                "t string, n string, m string, d string, t2 string, m2 string")
+    found = row.selectExpr(parse_time_sql("t"), parse_whole_number_sql("n"), parse_money_sql("m"), parse_date_sql("d"),
+                           parse_time_sql("t2"), f"cast({parse_money_sql('m2')} AS string)").first()
+    assert tuple(found) == (None, None, None, None, "08:00:00", "12.50")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from carestar.plans.audits import staging_rejects
-from carestar.plans.staging import APPOINTMENTS, RawTables, rejected_raw_rows, stage, stg_patients
+from carestar.plans.staging import APPOINTMENTS, PATIENTS, RawTables, rejected_raw_rows, stage
 
 RAW_APPOINTMENT = ("appointment_id string, patient_id string, doctor_id string, "
                    "appointment_date string, appointment_time string, reason_for_visit string, "
@@ -71,7 +71,7 @@ def test_blank_key_survives_as_empty_string(spark):
               "email string, _loaded_at string, _source_file string")
     rows = [("   ", "ann", "LEE", " f ", "1990-01-02", "555", "1 Elm St", "2020-01-01", "Self-Pay",
              None, " Ann@Mail.Example ", L1, "patients_20240101.csv")]
-    out = stg_patients(spark.createDataFrame(rows, schema)).collect()
+    out = stage(PATIENTS, spark.createDataFrame(rows, schema)).collect()
     assert [(r["patient_id"], r["first_name"], r["last_name"], r["gender"], r["email"])
             for r in out] == [("", "Ann", "Lee", "F", "ann@mail.example")]
 
