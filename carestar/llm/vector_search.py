@@ -25,6 +25,8 @@ PROBES = 22
 NEIGHBOURS = 10
 #: Vectors that are compared with a block of queries at once.
 BLOCK = 2048
+#: Vectors of the sample that are compared with the whole sample at once.
+SAMPLE_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ def balanced_partitions(unit: np.ndarray, partitions: int, rounds: int = 8) -> n
     """Cut the neighbour graph: each vector moves to the partition that holds
     most of its neighbours while that has room, those with most at stake first."""
     n, rng = len(unit), np.random.default_rng(5)
-    near = np.argpartition(-(unit @ unit.T), min(NEIGHBOURS, n - 1), axis=1)[:, :NEIGHBOURS + 1]
+    near = np.concatenate([np.argpartition(-(unit[k:k + SAMPLE_BLOCK] @ unit.T), min(NEIGHBOURS, n - 1), axis=1)[:, :NEIGHBOURS + 1]
+                           for k in range(0, n, SAMPLE_BLOCK)])
     centres = unit[rng.choice(n, partitions, replace=False)]
     room, own = int(np.ceil(1.1 * n / partitions)), None
     for _ in range(rounds):
