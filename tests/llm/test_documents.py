@@ -114,6 +114,22 @@ def test_license_phrases_and_reworded_notices(spark):
     assert found[8].score == 1 and 0.8 <= found[6].score < 1 and found[9].score == 0 and found[7].score == 0.8
 
 
+def test_notices_are_told_apart_by_the_name_of_the_license(spark):
+    expected = {
+        "Released under the BSD License": "bsd", "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "This work is licensed under the GNU General Public License, version 2.": "gpl-2",
+        "Licensed under the GNU Lesser General Public License, version 3.": "lgpl", "Released under the house license": "",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+        "to permit persons to whom the Software is furnished to do so, subject to the following conditions:": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:": "bsd"}
+    found = rows_by_id(license_notices.license_notices(table(spark, dict(enumerate(expected)))))
+    assert {text: found[k].labels for k, text in enumerate(expected)} == expected
+
+
 def test_template_blocks_equal_full_comparison(docs, texts):
     templates = {"a": " ".join(dict.fromkeys(plain(texts[2])[:12])), "b": "same", "c": "one two three four five"}
     expected = set()
