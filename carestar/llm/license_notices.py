@@ -86,8 +86,9 @@ NOTICES = [
 ]
 #: Share of a template's words that a block must hold.
 CONTAINMENT = 0.8
-#: A block is a line or a sentence.
-BETWEEN_BLOCKS = r"\n|(?<=[.!?])\s"
+#: A block is a sentence or a paragraph, over as many lines as it takes.  Lines
+#: with only the marks of a comment are blank.
+BETWEEN_BLOCKS = r"\n[ \t\r*#/;%-]*\n|(?<=[.!?])\s"
 #: The words of a notice lie at most its own length and so many words from its name.
 OTHER_WORDS = 10
 

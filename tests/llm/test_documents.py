@@ -130,6 +130,14 @@ def test_notices_are_told_apart_by_the_name_of_the_license(spark):
     assert {text: found[k].labels for k, text in enumerate(expected)} == expected
 
 
+def test_notices_wrapped_over_lines(spark):
+    texts = {1: "This work is licensed under the GNU General\nPublic License, version 3.",
+             2: "# Licensed under the\n# Mozilla Public\n# License", 3: "all rights\n\nreserved",
+             4: "all rights\n" + "one more line\n" * 20 + "reserved"}
+    found = rows_by_id(license_notices.license_notices(table(spark, texts)))
+    assert {k: r.labels for k, r in found.items()} == {1: "gpl-3", 2: "mpl", 3: "", 4: ""}
+
+
 def test_template_blocks_equal_full_comparison(docs, texts):
     templates = {"a": " ".join(dict.fromkeys(plain(texts[2])[:12])), "b": "same", "c": "one two three four five"}
     expected = set()
