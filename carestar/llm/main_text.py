@@ -4,6 +4,8 @@ Each paragraph passes points for its length and its commas to the elements
 around it, fewer the further out they are.  Points count less the more of an
 element's text lies in links.  The best element and those of its siblings that
 score well are kept, without menus, adverts, forms and the like inside them.
+A class such as "has-sidebar" may also stand on the element around the whole
+article, so what a class marks is only left out once the page's text is known.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,27 +46,71 @@ MAIN = frozenset({"article", "main"})
 PARAGRAPHS = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 pre blockquote figcaption".split())
 
 
+#: Points of a block that is a paragraph and not a date, a name or a link to skip the menu.
+PARAGRAPH_POINTS = 2
+
+
 class Element:
-    __slots__ = ("name", "parent", "aside", "points", "size", "linked", "first")
+    """aside: never main text; around: the nearest element, itself included,
+    whose class, id or role marks surroundings."""
+    __slots__ = ("name", "parent", "aside", "around", "points", "size", "linked", "first")
 
-    def __init__(self, name: str, parent: Element | None, aside: bool, first: int) -> None:
+    def __init__(self, name: str, parent: Element | None, aside: bool, first: int, marked: bool = False) -> None:
         self.name, self.parent, self.aside, self.first = name, parent, aside, first
+        self.around: Element | None = self if marked else parent and parent.around
         self.points, self.size, self.linked = 0.0, 0, 0
 
 
-def _is_around(name: str, attributes: str, parent: Element) -> bool:
-    if name in ASIDE:
-        return True
+class Block(NamedTuple):
+    holder: Element
+    text: str
+    linked: int
+    points: float
+
+
+def _is_aside(name: str, parent: Element) -> bool:
     if name == "header":
         while parent is not None and parent.name not in MAIN:
             parent = parent.parent
         return parent is None
+    return name in ASIDE
+
+
+def _is_marked(name: str, attributes: str) -> bool:
     if name in ("html", "body", *MAIN) or "=" not in attributes:
         return False
     words = re.split(r"[^a-z]+", " ".join("".join(x) for x in LABELS.findall(attributes)).lower())
     return not AROUND.isdisjoint(words)
 
 
+def _marked(element: Element | None) -> Iterator[Element]:
+    """The marked elements around this one, itself included, from the inside out."""
+    at = element and element.around
+    while at is not None:
+        yield at
+        at = at.parent and at.parent.around
+
+
+def _without_surroundings(blocks: list[Block], leads: list[Element]) -> list[Block]:
+    """The blocks outside of marked elements.
+
+    A marked element counts as a part of the article when it holds most of the
+    page's points and either one of ``leads`` (where the article begins) or
+    every real paragraph that isn't in other surroundings.
+    """
+    inside: dict[Element, float] = {}
+    for block in blocks:
+        for x in _marked(block.holder):
+            inside[x] = inside.get(x, 0.0) + block.points
+    half, article = sum(block.points for block in blocks) / 2, set()
+    leading = {x for lead in leads for x in _marked(lead)}
+    for x in sorted((x for x in inside if inside[x] > half), key=lambda x: sum(1 for _ in _marked(x))):
+        if x in leading or not any(block.points >= PARAGRAPH_POINTS and article.issuperset(_marked(block.holder))
+                                   for block in blocks):
+            article.add(x)
+    return [block for block in blocks if article.issuperset(_marked(block.holder))]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one to a line.
 
@@ -71,7 +118,8 @@ def main_text(html: str | None) -> str:
     one block; a missing or empty page gives an empty text.
     """
     root = here = Element("", None, False, 0)
-    blocks: list[tuple[Element, str]] = []
+    blocks: list[Block] = []
+    leads: dict[str, Element] = {}
     parts: list[str] = []
     in_link = linked = 0
 
@@ -82,15 +130,7 @@ def main_text(html: str | None) -> str:
             holder = here
             while holder.name in INLINE:
                 holder = holder.parent
-            blocks.append((holder, text))
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            at = holder.parent if holder.name in PARAGRAPHS else holder
-            while at is not None:
-                at.size += len(text)
-                at.linked += min(linked, len(text))
-                at.points += points
-                points *= 0.6
-                at = at.parent
+            blocks.append(Block(holder, text, min(linked, len(text)), 1 + text.count(",") + min(len(text) / 100, 3)))
         parts.clear()
         linked = 0
 
@@ -131,13 +171,16 @@ def main_text(html: str | None) -> str:
             while here.name in INLINE or (here.name in ENDED_BY and (
                     ENDED_BY[here.name] is None or name in ENDED_BY[here.name])):
                 here = leave(here)
-        here = Element(name, here, here.aside or _is_around(name, token["attributes"], here), len(blocks))
+        aside = here.aside or _is_aside(name, here)
+        here = Element(name, here, aside, len(blocks), not aside and _is_marked(name, token["attributes"]))
+        if not aside and (name in MAIN or name == "h1"):
+            leads.setdefault("h1" if name == "h1" else "article", here)
         in_link += name == "a"
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b", re.I).search(html, position)
             position = end.start() if end else len(html)
     close_block()
-    return "\n".join(_best(root, blocks))
+    return "\n".join(_best(root, _without_surroundings(blocks, list(leads.values()))))
 
 
 def _same_line(inner: Element, outer: Element) -> bool:
@@ -149,11 +192,24 @@ def _same_line(inner: Element, outer: Element) -> bool:
     return True
 
 
-def _best(root: Element, blocks: list[tuple[Element, str]]) -> list[str]:
+def _add_points(blocks: list[Block]) -> None:
+    for holder, text, linked, points in blocks:
+        at = holder.parent if holder.name in PARAGRAPHS else holder
+        while at is not None:
+            at.size += len(text)
+            at.linked += linked
+            at.points += points
+            points *= 0.6
+            at = at.parent
+
+
+def _best(root: Element, blocks: list[Block]) -> list[str]:
     if not blocks:
         return []
+    _add_points(blocks)
     known: dict[int, Element] = {}
-    for holder, _ in blocks:
+    for block in blocks:
+        holder = block.holder
         while holder is not None and id(holder) not in known:
             known[id(holder)] = holder
             holder = holder.parent
@@ -167,11 +223,12 @@ def _best(root: Element, blocks: list[tuple[Element, str]]) -> list[str]:
     kept = {id(best)} | {id(x) for x in known.values()
                          if x.parent is best.parent and x is not best and x.parent is not None and score(x) >= least}
     out = []
-    for holder, text in blocks:
+    for block in blocks:
+        holder = block.holder
         while holder is not None and id(holder) not in kept:
             holder = holder.parent
         if holder is not None:
-            out.append(text)
+            out.append(block.text)
     return out
 
 

@@ -147,6 +147,17 @@ def test_main_text():
     assert main_text.main_text(deep) == "far, down"
 
 
+PARAGRAPH = "<p>A paragraph of the story, with commas, and with enough words to count as a real one.</p>"
+
+
+def test_classes_on_the_element_around_the_article():
+    story, line = PARAGRAPH * 3, PARAGRAPH[3:-4]
+    for page in (f'<a href=#x>Skip</a><div class="post no-comments">{story}</div>',
+                 f'<article><div class="content has-sidebar">{story}<div class="sidebar">{PARAGRAPH}</div></div></article>',
+                 f'<div class="story">{story}</div><div class="comments">{story * 4}</div>'):
+        assert main_text.main_text(page).splitlines() == [line] * 3
+
+
 def test_pages_keep_one_row_each(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None), (None, "v", "")],
                                   "page_id long, url string, html string").selectExpr("*", "'x' AS text")
