@@ -46,8 +46,12 @@ MAIN = frozenset({"article", "main"})
 PARAGRAPHS = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 pre blockquote figcaption".split())
 
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
 #: Points of a block that is a paragraph and not a date, a name or a link to skip the menu.
 PARAGRAPH_POINTS = 2
+#: Beside the best element, a paragraph of so many characters counts by itself
+#: if a smaller share than this of it is links; a shorter one needs to be a sentence without links.
+LONG_PARAGRAPH, MOST_LINKS = 80, 0.25
 
 
 class Element:
@@ -194,7 +198,11 @@ def _same_line(inner: Element, outer: Element) -> bool:
 
 def _add_points(blocks: list[Block]) -> None:
     for holder, text, linked, points in blocks:
-        at = holder.parent if holder.name in PARAGRAPHS else holder
+        at = holder
+        if holder.name in PARAGRAPHS:
+            holder.size += len(text)
+            holder.linked += linked
+            at = holder.parent
         while at is not None:
             at.size += len(text)
             at.linked += linked
@@ -220,8 +228,25 @@ def _best(root: Element, blocks: list[Block]) -> list[str]:
     best = max((x for x in known.values() if x.name not in PARAGRAPHS),
                key=lambda x: (score(x), -x.first), default=root)
     least = max(10.0, 0.2 * score(best))
-    kept = {id(best)} | {id(x) for x in known.values()
-                         if x.parent is best.parent and x is not best and x.parent is not None and score(x) >= least}
+    while best.name not in MAIN and best.parent is not None and best.parent.size == best.size:
+        best = best.parent  # the same text, but its siblings may hold the headline
+    siblings = [x for x in known.values() if x.parent is best.parent and x is not best and x.parent is not None]
+    last = {id(block.holder): block.text for block in blocks}
+    kept, follows = {id(best)}, False
+    for x in sorted([*siblings, best], key=lambda x: x.first, reverse=True):
+        if x is best:
+            follows = True
+        elif x.name in HEADINGS:  # of something kept
+            good = follows and x.linked < MOST_LINKS * x.size
+        elif x.name in PARAGRAPHS and x.size:
+            good = (x.linked < MOST_LINKS * x.size if x.size >= LONG_PARAGRAPH
+                    else not x.linked and last.get(id(x), "").endswith((".", "!", "?", "…", "。")))
+        else:
+            good = score(x) >= least
+        if x is not best:
+            follows = good or (follows and x.first < best.first)
+            if good:
+                kept.add(id(x))
     out = []
     for block in blocks:
         holder = block.holder

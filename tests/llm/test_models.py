@@ -158,6 +158,12 @@ def test_classes_on_the_element_around_the_article():
         assert main_text.main_text(page).splitlines() == [line] * 3
 
 
+def test_headline_and_lead_beside_the_body():
+    body = f"<h1>Headline</h1><p>The lead.</p><div class=body>{PARAGRAPH * 30}</div><h2>More</h2><ul><li><a href=a>x</a></ul>"
+    for page in (f"<div>{body}</div>", f"<article>{body}</article>"):
+        assert main_text.main_text(page).splitlines() == ["Headline", "The lead.", *[PARAGRAPH[3:-4]] * 30]
+
+
 def test_pages_keep_one_row_each(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None), (None, "v", "")],
                                   "page_id long, url string, html string").selectExpr("*", "'x' AS text")
