@@ -104,28 +104,37 @@ def maximal_repeats(windows: DataFrame, length: int = PASSAGE_WORDS) -> DataFram
     return grouped.mapInArrow(merge, "doc_id long, spans array<struct<first: long, after: long>>")
 
 
-def without_spans(text: str | None, spans: list[dict] | None) -> tuple[int, int, str]:
-    """Word count, removed words, and the kept words joined by one space."""
+def without_spans(text: str | None, spans: list[dict] | None, layout: bool = False) -> tuple[int, int, str]:
+    """Word count, removed words, and the kept words joined by one space; with
+    ``layout``, the text as it is but for the spans."""
     data = (text or "").encode("utf-8", "surrogatepass")
     starts, ends = word_spans(data)
     keep = np.ones(len(starts), bool)
     for span in spans or ():
         keep[span["first"]:span["after"]] = False
-    kept = b" ".join(data[a:b] for a, b in zip(starts[keep].tolist(), ends[keep].tolist()))
+    if layout:
+        cuts = [(int(starts[span["first"]]), int(ends[span["after"] - 1])) for span in spans or ()]
+        kept = b"".join(data[a:b] for a, b in zip([0, *(b for _, b in cuts)], [*(a for a, _ in cuts), len(data)]))
+    else:
+        kept = b" ".join(data[a:b] for a, b in zip(starts[keep].tolist(), ends[keep].tolist()))
     return len(starts), int((~keep).sum()), kept.decode("utf-8", "surrogatepass")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        done = [without_spans(text.as_py(), spans.as_py())
-                for text, spans in zip(batch.column("text"), batch.column("spans"))]
-        counts, removed, kept = zip(*done) if done else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [*[batch.column(c) for c in ("doc_id", "text", "row")], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-             pa.array(kept, pa.string())], ["doc_id", "text", "row", "n_words", "n_removed", "kept_text"])
+def _cut(layout: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = [without_spans(text.as_py(), spans.as_py(), layout)
+                    for text, spans in zip(batch.column("text"), batch.column("spans"))]
+            counts, removed, kept = zip(*done) if done else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in ("doc_id", "text", "row")], pa.array(counts, pa.int64()),
+                 pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                ["doc_id", "text", "row", "n_words", "n_removed", "kept_text"])
+    return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, carry: tuple[str, ...] = (),
+                             layout: bool = False) -> DataFrame:
     """One row per document: doc_id, text, row, n_words, n_removed, kept_text.
 
     A word goes when a window of ``length`` words that covers it also occurs
@@ -133,14 +142,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, carry
     Words are compared as written.  Null and empty texts have no words and
     keep an empty text; a document shorter than a window keeps every word.
     Rows without a doc_id keep every word too.  ``row`` holds the columns of
-    ``docs`` named in ``carry``; others are left behind.
+    ``docs`` named in ``carry``; others are left behind.  kept_text has one
+    space between words, or with ``layout`` the white space of the text.
     """
     row = F.struct(*carry) if carry else F.lit(None).cast("boolean")
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row"))
     spans = maximal_repeats(repeated_windows(whole, length), length)
     schema = (whole.select("doc_id", "text", "row").schema
               .add("n_words", "long").add("n_removed", "long").add("kept_text", "string"))
-    return whole.join(spans, "doc_id", "left").mapInArrow(_cut, schema)
+    return whole.join(spans, "doc_id", "left").mapInArrow(_cut(layout), schema)
 
 
 def document_passages_removed(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,9 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep a passage of 50 words or more in its first document only.  Texts
-    without such a passage stay as they are."""
-    cut = repeated_passages.remove_repeated_passages(docs, carry=("lang", "source", "n_chars"))
+    """Keep a passage of 50 words or more in its first document only.  All
+    other text stays as it is, line breaks and indentation included."""
+    cut = repeated_passages.remove_repeated_passages(docs, carry=("lang", "source", "n_chars"), layout=True)
     changed = F.col("n_removed") > 0
     return cut.select(
         "doc_id", F.when(changed, F.col("kept_text")).otherwise(F.col("text")).alias("text"), "row.lang", "row.source",

@@ -8,6 +8,17 @@ import corpus_pipeline
 from tests.llm.corpus import words
 
 
+def test_cut_texts_keep_their_lines(spark, scratch):
+    passage = " ".join(words(random.Random(9), 60))
+    texts = {1: passage, 2: f"def a():\n\treturn  1\n\n{passage}\n    the end\n", 3: f"{passage}\n{passage} é\n"}
+    docs = spark.createDataFrame([(k, t, None, "web", len(t)) for k, t in texts.items()],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()}
+    assert {k: r.text for k, r in found.items()} == {
+        1: passage, 2: "def a():\n\treturn  1\n\n\n    the end\n", 3: " é\n"}
+    assert all(r.n_chars == len(r.text) for r in found.values())
+
+
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, scratch):
     # Made-up texts: "grubface" stands for an insult.
     rng = random.Random(8)
