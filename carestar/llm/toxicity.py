@@ -12,12 +12,13 @@ of a 2 x 2 matrix and only the words that matter are visited.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.storage import checkpointed
@@ -26,9 +27,12 @@ from carestar.llm.words import LOWER, PUNCTUATION, plain_word_hashes, run_hashes
 PREFIX_BYTES = 4
 #: Labelled documents of each class that the field learns from, at most.
 SAMPLE_PER_CLASS = 4000
-#: A feature counts from so many toxic documents and such a share of them, and
-#: when it is so many times likelier in them than in clean ones.
-LEAST_DOCUMENTS, LEAST_SHARE, LEAST_RATIO = 4, 0.01, 60
+#: A feature counts from so many toxic documents, and when it is so many times
+#: likelier in them than in clean ones.
+LEAST_DOCUMENTS, LEAST_RATIO = 4, 60
+#: The chance that a harmless feature is spread like that must be below one in
+#: so many times the documents of the sample.
+CHANCE = 10
 #: Words of a training window; after as many plain words the state before has no influence left.
 WINDOW = 32
 FORGOTTEN = 128
@@ -182,6 +186,19 @@ def _labelled_windows(features: np.ndarray):
     return run
 
 
+def unlikelihood(bad: str, good: str, n_bad: int, n_good: int) -> Column:
+    """A bound (Chernoff's) on how unlikely so many toxic documents are among
+    those with a feature, if it has nothing to do with toxicity: the chance is
+    at most e to the minus this."""
+    every = F.col(bad) + F.col(good)
+
+    def part(own: str, n: int) -> Column:
+        expected = every * (max(n, 1) / max(n_bad + n_good, 1))
+        return F.when(F.col(own) > 0, F.col(own) * F.log(F.col(own) / expected)).otherwise(0.0)
+
+    return part(bad, n_bad) + part(good, n_good)
+
+
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Field:
     """A field learned from at most ``per_class`` toxic and as many clean
     documents, chosen by a hash of the doc_id.  Copies in this sample count
@@ -196,10 +213,12 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
         labelled.mapInArrow(_copy_keys, "doc_id long, text string, toxic int, copy_key long")
         .groupBy("toxic", "copy_key").agg(F.min_by("text", "doc_id").alias("text")).select("text", "toxic"))
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    odds = (F.col("bad") + 0.5) / (sizes.get(1, 0) + 1) / ((F.col("good") + 0.5) / (sizes.get(0, 0) + 1))
+    n_bad, n_good = sizes.get(1, 0), sizes.get(0, 0)
+    told = (F.col("bad") >= LEAST_DOCUMENTS) & (F.col("bad") * n_good >= LEAST_RATIO * n_bad * F.col("good")) & (
+        unlikelihood("bad", "good", n_bad, n_good) >= math.log(CHANCE * max(n_bad + n_good, 1)))
     chosen = (sample.mapInArrow(_feature_counts, "feature long, bad long, good long")
               .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-              .where((F.col("bad") >= max(LEAST_DOCUMENTS, LEAST_SHARE * sizes.get(1, 0))) & (odds >= LEAST_RATIO)).select("feature").collect())
+              .where(told).select("feature").collect())
     features = np.sort(np.array([r.feature for r in chosen], np.int64).view(np.uint64))
     rows = sample.mapInArrow(_labelled_windows(features), "known array<long>, toxic int, n long").collect()
     none = [len(features)] * (WINDOW * 2)

@@ -46,6 +46,17 @@ def test_toxic_words_are_located(spark):
     assert untrained.where("score >= 0.5").count() == 0
 
 
+def test_rare_toxic_words_are_learned(spark):
+    # Made-up texts: "grubface" and "zlobnik" stand for insults, the second in a rare language.
+    rng = random.Random(2)
+    texts = {k: " ".join([*words(rng, 6), "zlobnik" if k < 48 else "grubface", *words(rng, 6)] if k % 2 == 0
+                         else words(rng, 12)) for k in range(6000)}
+    labels = spark.createDataFrame([(k, int(k % 2 == 0)) for k in texts], "doc_id long, toxic int")
+    docs = table(spark, texts)
+    found = rows_by_id(toxicity.score(docs, toxicity.train(docs, labels)))
+    assert all((r.score >= 0.5) == (k % 2 == 0) for k, r in found.items())
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     rng = np.random.default_rng(4)
     start, moves = rng.dirichlet(np.ones(2)), rng.dirichlet(np.ones(2), 2)
