@@ -127,3 +127,8 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         values = np.minimum(values[:-step], values[step:])
         have += step
     return values
+
+
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span; equal text has the same hash in every buffer."""
+    return _hashes(data, starts, ends)
