@@ -1,21 +1,25 @@
 """Phrases whose words occur together far more often than apart, per language.
 
 Toivonen mining: a sample of the documents proposes frequent phrases.  A pass
-over all documents then counts exactly every phrase whose two longest parts were
+over all documents then counts every phrase whose two longest parts were
 proposed, which covers the proposals and their negative border.  Where a phrase
 outside the proposals turns out frequent, longer phrases around it may have been
 missed, so another pass counts those, until no frequent phrase is left outside.
 
-The proposals travel as a bitmap of fixed size.  Where two phrases share a bit,
-more phrases are counted than necessary, and none is missed.
+These passes count 64-bit keys, because most phrases occur once and never need
+their text.  The last pass counts the frequent ones by text, so that phrases
+which share a key are told apart.  Proposals travel as a bitmap of fixed size;
+where phrases share a bit, more are counted than necessary, and none is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +38,7 @@ LOWERED = 0.4
 #: Bits of the bitmap: 16 MB.
 BITS = 27
 #: Bytes of text whose phrases are counted together.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 #: Copies of each part's count, so that a part of many phrases is looked up by many tasks.
 SALTS = 16
 
@@ -43,20 +47,23 @@ _BREAK[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
 _BETWEEN = _BREAK.copy()
 _BETWEEN[[0x20, 0x09]] = True
 
-COUNTS = "lang string, words int, phrase string, place long, f long"
-
-
-def text_blocks(texts: list[str | None], size: int = BLOCK) -> Iterator[bytes]:
-    """The texts in lower case, cut only where no phrase can go on."""
-    data = "\n".join(t or "" for t in texts).encode().translate(LOWER)
-    start = 0
-    while len(data) - start > size:
-        end = start + size
-        while end < len(data) and not _BREAK[data[end]]:
-            end += 1
-        yield data[start:end]
-        start = end
-    yield data[start:]
+def text_blocks(texts: Iterable[str | None], size: int) -> Iterator[bytes]:
+    """The texts in lower case, joined and cut only where no phrase can go on."""
+    held, total = [], 0
+    for text in texts:
+        data = (text or "").encode().translate(LOWER)
+        while len(data) > size:
+            end = size
+            while end < len(data) and not _BREAK[data[end]]:
+                end += 1
+            yield data[:end]
+            data = data[end:]
+        if total + len(data) > size:
+            yield b"\n".join(held)
+            held, total = [], 0
+        held.append(data)
+        total += len(data) + 1
+    yield b"\n".join(held)
 
 
 def _spaced_words(data: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
@@ -79,77 +86,81 @@ def _texts_at(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content))
 
 
-def _places(hashes: np.ndarray, language: int) -> np.ndarray:
-    """The bit of each phrase, which differs between languages."""
-    return (mix(hashes ^ np.uint64(language)) >> np.uint64(64 - BITS)).astype(np.int64)
-
-
-def _is_set(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _is_set(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    places = (keys >> np.uint64(64 - BITS)).astype(np.int64)
     return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def block_counts(data: bytes, language: int, longest: int, proposed: np.ndarray | None,
-                 before: np.ndarray | None) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
-    """Phrases of a block by number of words: their texts, bits and counts.
-
-    Counted are phrases with both parts in ``proposed``, unless both were in
-    ``before`` already; without these bitmaps, all phrases are.
-    """
+def _runs(data: bytes, language: int, longest: int) -> Iterator[tuple]:
+    """By number of words, the key of each run of words and whether it is a phrase."""
     text, starts, ends, pieces = _spaced_words(data)
-    parts_now = parts_before = None
     for words in range(1, min(longest, len(starts)) + 1):
         n = len(starts) - words + 1
-        hashes = span_hashes(text, starts[:n], ends[words - 1:])
-        counted = pieces[:n] == pieces[words - 1:]
-        if words > 1 and proposed is not None:
-            counted &= parts_now[:-1] & parts_now[1:]
-        if before is not None:
-            counted &= ~(parts_before[:-1] & parts_before[1:]) if words > 1 else False
-        places = _places(hashes, language)
-        if proposed is not None:
-            parts_now = _is_set(proposed, places)
-        if before is not None:
-            parts_before = _is_set(before, places)
-        at = np.flatnonzero(counted)
-        _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-        at = at[first]
-        yield words, _texts_at(text, starts[at], ends[at + words - 1]), places[at], counts
-
-
-def _count(longest: int, proposed, before):
-    """Counts per block of text.  Each language also gets a phrase of no words that counts all its words."""
+        keys = mix(span_hashes(text, starts[:n], ends[words - 1:]) ^ np.uint64(language))
+        yield words, keys, pieces[:n] == pieces[words - 1:], (text, starts[:n], ends[words - 1:])
+
+
+def _by_key(longest: int, proposed: Broadcast | None, before: Broadcast | None):
+    """Counts of the phrases with both parts in ``proposed``, unless both were in
+    ``before`` already; without these bitmaps, of all phrases."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, then = (x and np.frombuffer(x.value, np.uint8) for x in (proposed, before))
-        for batch in batches:
-            for lang in batch.column("lang").unique():
-                own = batch.filter(pa.compute.equal(batch.column("lang"), lang)).column("text").to_pylist()
-                name = lang.as_py().encode()
-                language = int(span_hashes(name, np.array([0]), np.array([len(name)]))[0])
-                for block in text_blocks(own):
-                    for words, phrases, places, counts in block_counts(block, language, longest, now, then):
-                        if words == 1 and then is None:
-                            yield _rows(lang, 0, pa.array([""]), np.zeros(1, np.int64), np.array([counts.sum()]))
-                        if len(phrases):
-                            yield _rows(lang, words, phrases, places, counts)
+        for _, language, block in _blocks(batches):
+            parts_now = parts_then = None
+            for words, keys, counted, _ in _runs(block, language, longest):
+                if then is not None:
+                    counted &= ~(parts_then[:-1] & parts_then[1:]) if words > 1 else False
+                    parts_then = _is_set(then, keys)
+                if now is not None:
+                    counted &= parts_now[:-1] & parts_now[1:] if words > 1 else True
+                    parts_now = _is_set(now, keys)
+                found, counts = np.unique(keys[counted], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), words, np.int32)), pa.array(found.view(np.int64)), pa.array(counts)], ["words", "key", "f"])
+    return run
+
+
+def _by_text(longest: int, wanted: Broadcast):
+    """Counts of the wanted phrases with their texts; a phrase of no words counts all words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.frombuffer(wanted.value, np.uint8)
+        for lang, language, block in _blocks(batches):
+            for words, keys, phrase, (text, starts, ends) in _runs(block, language, longest):
+                at = np.flatnonzero(phrase & _is_set(bitmap, keys))
+                _, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
+                at = at[first]
+                rows = [(words, _texts_at(text, starts[at], ends[at]), counts)]
+                if words == 1:
+                    rows.append((0, pa.array([""]), np.array([len(keys)])))
+                for length, phrases, n in rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(lang, len(n)), pa.array(np.full(len(n), length, np.int32)), phrases, pa.array(n)],
+                        ["lang", "words", "phrase", "f"])
     return run
 
 
-def _rows(lang: pa.Scalar, words: int, phrases: pa.Array, places: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(lang, len(phrases)), pa.array(np.full(len(phrases), words, np.int32)), phrases, pa.array(places), pa.array(counts)],
-        ["lang", "words", "phrase", "place", "f"])
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, int, bytes]]:
+    """Blocks of text with their language and a number for it."""
+    for batch in batches:
+        for lang in batch.column("lang").unique():
+            name = lang.as_py().encode()
+            language = int(span_hashes(name, np.array([0]), np.array([len(name)]))[0])
+            own = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
+            for block in text_blocks((text.as_py() for text in own), BLOCK):
+                yield lang, language, block
 
 
-def _counted(texts: DataFrame, longest: int, least: int, proposed=None, before=None) -> DataFrame:
-    """Exact counts of the phrases that occur often enough, and of all words."""
-    return (texts.mapInArrow(_count(longest, proposed, before), COUNTS).groupBy("lang", "words", "phrase")
-            .agg(F.min("place").alias("place"), F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("words") == 0)))
+def _frequent_keys(texts: DataFrame, longest: int, least: int, proposed: Broadcast | None = None,
+                   before: Broadcast | None = None) -> DataFrame:
+    return (texts.mapInArrow(_by_key(longest, proposed, before), "words int, key long, f long")
+            .groupBy("words", "key").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bits of the phrases; tasks build the bitmap's pages, and only set pages come to the driver."""
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """The bits of the keys; tasks build the bitmap's pages, and only pages with a bit come to the driver."""
     bits = np.zeros(1 << (BITS - 3), np.uint8)
-    pages = phrases.select((F.col("place") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("page")).agg(
+    bit = F.shiftrightunsigned("key", 64 - BITS) + 1
+    pages = keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("page")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     for row in pages.collect():
         page = np.frombuffer(row["bits"], np.uint8)
@@ -164,17 +175,16 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     texts = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.xxhash64("doc_id").alias("draw"))
     sample = texts.where(F.pmod("draw", F.lit(SAMPLE)) == 0).select("text", "lang")
     texts, broadcast = texts.select("text", "lang"), docs.sparkSession.sparkContext.broadcast
-    lowered = max(1, int(least * LOWERED / SAMPLE))
-    bits = _bitmap(_counted(sample, longest - 1, lowered).where("words > 0"))
-    found, before = None, None
-    while True:
+    bits = _bitmap(_frequent_keys(sample, longest - 1, max(1, int(least * LOWERED / SAMPLE))))
+    frequent, before, closed = np.zeros_like(bits), None, False
+    while not closed:
         proposed = broadcast(bits.tobytes())
-        counts = checkpointed(_counted(texts, longest, least, proposed, before))
-        found = counts if found is None else found.unionByName(counts)
-        grown = bits | _bitmap(counts.where((F.col("words") > 0) & (F.col("words") < longest)))
-        if (grown == bits).all():
-            return found.select("lang", "words", "phrase", "f")
-        bits, before = grown, proposed
+        keys = checkpointed(_frequent_keys(texts, longest, least, proposed, before))
+        frequent |= _bitmap(keys)
+        grown = bits | _bitmap(keys.where(F.col("words") < longest))
+        closed, bits, before = (grown == bits).all(), grown, proposed
+    return (texts.mapInArrow(_by_text(longest, broadcast(frequent.tobytes())), "lang string, words int, phrase string, f long")
+            .groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("words") == 0)))
 
 
 def _joined(words: str, start, length):
