@@ -94,10 +94,13 @@ def _is_set(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _runs(data: bytes, language: int, longest: int) -> Iterator[tuple]:
     """By number of words, the key of each run of words and whether it is a phrase."""
     text, starts, ends, pieces = _spaced_words(data)
-    for words in range(1, min(longest, len(starts)) + 1):
-        n = len(starts) - words + 1
-        keys = mix(span_hashes(text, starts[:n], ends[words - 1:]) ^ np.uint64(language))
-        yield words, keys, pieces[:n] == pieces[words - 1:], (text, starts[:n], ends[words - 1:])
+    sizes = [len(starts) - words for words in range(min(longest, len(starts)))]
+    if sizes:
+        # One call for all lengths, because each call goes over all bytes of the text.
+        hashes = span_hashes(text, np.concatenate([starts[:n] for n in sizes]), np.concatenate([ends[-n:] for n in sizes]))
+        keys = np.split(mix(hashes ^ np.uint64(language)), np.cumsum(sizes)[:-1])
+    for k, n in enumerate(sizes):
+        yield k + 1, keys[k], pieces[:n] == pieces[k:], (text, starts[:n], ends[k:])
 
 
 def _by_key(longest: int, proposed: Broadcast | None, before: Broadcast | None):
