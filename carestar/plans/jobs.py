@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestar.plans import audits, kpis, marts, quality, staging
+from carestar.plans import audits, followup, history, kpis, marts, quality, staging
 from carestar.plans.marts import Star, build_star
 from carestar.plans.staging import RawTables, Staged, stage_all
 
@@ -151,6 +151,13 @@ def fct_billing(spark: SparkSession, folder: str) -> DataFrame:
     return _published_table(spark, folder, "fct_billing")
 
 
+def dim_patient_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of the patients' details, written as a table that replaces the one before."""
+    wh = _warehouse(spark)
+    wh.publish_table(history.dim_patient_history(_raw(spark, folder).patients), "analytics", "dim_patient_history")
+    return wh.table("analytics", "dim_patient_history")
+
+
 # -------------------------------------------------------------------- KPIs
 
 
@@ -291,6 +298,27 @@ def completed_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.completed_revenue(s.fct_billing, s.fct_treatments, s.fct_appointments)
 
 
+# --------------------------------------------------------------- follow-up
+
+
+def payment_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return history.payment_recovery(_raw(spark, folder).billing)
+
+
+def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return followup.receivables_aging(_star(spark, folder).fct_billing)
+
+
+def charge_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    st = _lazy_staged(spark, folder)
+    return followup.charge_reconciliation(st.treatments, st.billing)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return followup.cohort_retention(s.dim_patient, s.fct_appointments)
+
+
 # ------------------------------------------------------- checks and audits
 
 
