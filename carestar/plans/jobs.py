@@ -7,6 +7,8 @@ marts, columns and rows a job needs are read.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carestar.plans import audits, followup, history, kpis, marts, quality, staging
@@ -14,6 +16,9 @@ from carestar.plans.marts import Star, build_star
 from carestar.plans.staging import RawTables, Staged, stage_all
 
 
+_log = logging.getLogger(__name__)
+
+
 class _Lazy:
     """Attribute access that builds each DataFrame on first use.
 
@@ -82,15 +87,17 @@ def _work_dir(spark: SparkSession, purpose: str) -> str:
 
 def _warehouse(spark: SparkSession):
     from carestar.sources.layers import Warehouse
-    return Warehouse(spark, _work_dir(spark, "layers"))
+    return Warehouse(spark, _work_dir(spark, "layers"), spark.conf.get("carestar.database_prefix", ""))
 
 
 def _published_view(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """The staging view over the raw table of ``folder``; it follows later reloads."""
+    """The staging view over the warehouse's raw table, or over that of
+    ``folder`` where none was ingested; it follows later reloads."""
+    from carestar.plans.pipeline import attach_raw_folder
     e, wh = staging.ENTITIES[entity], _warehouse(spark)
     with wh.step():
-        wh.attach_table("raw", e.raw_table, f"{folder}/{e.raw_table}.parquet")
-        wh.publish_view("staging", e.model, staging.staging_view_sql(e, f"`raw`.`{e.raw_table}`"))
+        attach_raw_folder(wh, folder, [entity], keep_ingested=True)
+        wh.publish_view("staging", e.model, staging.staging_view_sql(e, wh.qualified("raw", e.raw_table)))
     return wh.table("staging", e.model)
 
 
@@ -401,7 +408,7 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Attach the raw tables of ``folder``, publish staging, write the six marts."""
     from carestar.plans.pipeline import attach_raw_folder, build_star_schema as build, publish_staging
     wh = _warehouse(spark)
-    attach_raw_folder(wh, folder)
+    attach_raw_folder(wh, folder, keep_ingested=True)
     return build(wh, publish_staging(wh))
 
 
@@ -409,7 +416,7 @@ def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
     from carestar.plans.pipeline import (attach_raw_folder, build_star_schema as build,
                                          publish_staging, table_catalog as catalog)
     wh = _warehouse(spark)
-    attach_raw_folder(wh, folder)
+    attach_raw_folder(wh, folder, keep_ingested=True)
     build(wh, publish_staging(wh))
     return catalog(wh)
 
@@ -420,7 +427,7 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     check report, also when checks failed."""
     from carestar.plans.pipeline import RefreshFailed, attach_raw_folder, refresh_all as refresh
     wh = _warehouse(spark)
-    attach_raw_folder(wh, folder)
+    attach_raw_folder(wh, folder, keep_ingested=True)
     try:
         return refresh(wh, _lines(spark, folder))
     except RefreshFailed as failure:
@@ -438,6 +445,42 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table("analytics", "dashboard_tiles")
 
 
+def refresh_in_place(spark: SparkSession, folder: str, newest_day: str | None = None) -> DataFrame:
+    """Publish the marts as of the day before the newest loads, refresh them where
+    they stand with these loads, check them, and return what changed in each."""
+    from carestar.plans.pipeline import RefreshFailed, latest_load_day, publish_staging, refresh_marts, run_checks, show_raw_loads
+    wh = _warehouse(spark)
+    day = newest_day or latest_load_day(_raw(spark, folder))
+    show_raw_loads(wh, folder, day, inclusive=False)
+    publish_staging(wh)
+    refresh_marts(wh)
+    show_raw_loads(wh, folder, day)
+    changes = refresh_marts(wh)
+    try:
+        run_checks(wh)
+    except RefreshFailed as failure:
+        _log.warning("the refreshed marts are published, but %s", failure)
+    return changes
+
+
+def anonymised_release(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Write the marts without personal details to the release layer and return
+    the released bills.  Releases share codes when they share the secret; without
+    one, a new one is drawn and forgotten."""
+    from secrets import token_bytes
+    from carestar.plans.release import released_marts
+    wh = _warehouse(spark)
+    wh.publish_tables(released_marts(_star(spark, folder), secret or token_bytes(32)), "release")
+    return wh.table("release", "fct_billing").select(
+        "bill_code", "patient_code", "treatment_code", "date_key", "amount", "payment_method", "payment_status")
+
+
+def no_show_risk(spark: SparkSession, folder: str) -> DataFrame:
+    from carestar.plans.no_show import no_show_risk as risk
+    s = _star(spark, folder)
+    return risk(s.fct_appointments, s.dim_patient, s.dim_doctor)
+
+
 def appointments_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every raw appointment load that isn't applied yet into a persistent staged table."""
     from carestar.streaming.upsert import MergedTable, apply_loads

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterable
 from datetime import timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carestar.plans import quality
 from carestar.plans.marts import build_star
-from carestar.plans.staging import (ENTITIES, LOADED_AT, SOURCE_FILE, Staged,
+from carestar.plans.staging import (ENTITIES, LOADED_AT, SOURCE_FILE, RawTables, Staged,
                                     snapshot_staged, staging_view_sql)
 from carestar.sources.extracts import (ENTITY_NAMES, bind_values, entity_of, header_lines, header_width,
                                        lines_with_header_names, with_header_names)
@@ -101,18 +102,37 @@ def ingest_raw_extracts(wh: Warehouse, lines: DataFrame, loaded_at: str | None =
     return spark.createDataFrame(rows, "file_name string, table_name string, rows bigint")
 
 
-def attach_raw_folder(wh: Warehouse, folder: str) -> None:
-    """Register ``raw_<entity>.parquet`` files of ``folder`` as the raw layer, without copying."""
+def attach_raw_folder(wh: Warehouse, folder: str, entities: Iterable[str] = tuple(ENTITIES), keep_ingested: bool = False) -> None:
+    """Register ``raw_<entity>.parquet`` files of ``folder`` as the raw layer, without copying.
+
+    With ``keep_ingested``, raw tables that the warehouse wrote itself stay and
+    are shown again if the catalog has lost them.
+    """
+    with wh.step():
+        for e in (ENTITIES[name] for name in entities):
+            ingested = wh.written_version("raw", e.raw_table) if keep_ingested else None
+            wh.attach_table("raw", e.raw_table, ingested or f"{folder}/{e.raw_table}.parquet")
+
+
+def latest_load_day(raw: RawTables) -> str:
+    """The UTC day of the latest load of any raw table."""
+    # One value per raw table.
+    return max(df.agg(F.max(LOADED_AT)).first()[0] or "" for _, df in raw.items())[:10]
+
+
+def show_raw_loads(wh: Warehouse, folder: str, day: str, inclusive: bool = True) -> None:
+    """Publish the raw tables of ``folder`` as views of the loads up to a day, with or without that day."""
     with wh.step():
         for e in ENTITIES.values():
-            wh.attach_table("raw", e.raw_table, f"{folder}/{e.raw_table}.parquet")
+            wh.publish_view("raw", e.raw_table, (f"SELECT * FROM parquet.`{folder}/{e.raw_table}.parquet` "
+                                                 f"WHERE substr({LOADED_AT}, 1, 10) {'<=' if inclusive else '<'} '{day}'"))
 
 
 def publish_staging(wh: Warehouse) -> Staged:
     """Publish the five staging views over the raw layer and return them."""
     with wh.step():
         for e in ENTITIES.values():
-            wh.publish_view("staging", e.model, staging_view_sql(e, f"`raw`.`{e.raw_table}`"))
+            wh.publish_view("staging", e.model, staging_view_sql(e, wh.qualified("raw", e.raw_table)))
     return Staged(**{n: wh.table("staging", e.model) for n, e in ENTITIES.items()})
 
 
@@ -135,6 +155,35 @@ def _build_marts(wh: Warehouse, staged: Staged, as_of) -> tuple[list[tuple[str,
     return counts, snapshot
 
 
+def row_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """One row: rows_before, rows_after, added and removed.
+
+    Rows pair off one to one when all their columns agree, NULL with NULL, so
+    copies count.  Each task first counts its own copies.
+    """
+    sides = after.withColumn("_side", F.lit(1))
+    if before is not None:
+        sides = sides.unionByName(before.withColumn("_side", F.lit(-1)))
+    counted = sides.groupBy(*after.columns).agg(F.count_if(F.col("_side") < 0).alias("old"), F.count_if(F.col("_side") > 0).alias("new"))
+    more = F.col("new") - F.col("old")
+    figures = {"rows_before": F.col("old"), "rows_after": F.col("new"), "added": F.greatest(more, F.lit(0)), "removed": F.greatest(-more, F.lit(0))}
+    return counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in figures.items()])
+
+
+def refresh_marts(wh: Warehouse, as_of: dt.date | str | None = None) -> DataFrame:
+    """Rebuild the marts from the published staging views in place of those that
+    stand there; returns table_name, rows_before, rows_after, added and removed."""
+    earlier = {name: wh.written_version("analytics", name) for name in MART_NAMES}
+    _build_marts(wh, Staged(**{n: wh.table("staging", e.model) for n, e in ENTITIES.items()}), as_of)
+    changes = None
+    for name, location in earlier.items():
+        before = wh.spark.read.parquet(location) if location else None
+        change = row_changes(before, wh.table("analytics", name)).select(F.lit(name).alias("table_name"), "*")
+        changes = change if changes is None else changes.unionByName(change)
+    # One row per mart, kept so that later refreshes don't change it.
+    return wh.spark.createDataFrame(changes.collect(), changes.schema)
+
+
 def published_star(wh: Warehouse):
     from carestar.plans.marts import Star
     return Star(**{name: wh.table("analytics", name) for name in MART_NAMES})

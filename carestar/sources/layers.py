@@ -14,11 +14,11 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carestar.session import run_token
+from carestar.session import path_exists, run_token
 
 LAYERS = ("raw", "staging", "analytics")
 COMMIT_SCHEMA = ("layer string, name string, kind string, location string, "
@@ -26,11 +26,18 @@ COMMIT_SCHEMA = ("layer string, name string, kind string, location string, "
 
 
 class Warehouse:
-    """Tables and views of the three layers under ``root``."""
+    """Tables and views of the layers under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Each layer is a catalog database named ``prefix`` and the layer.  Warehouses
+    that one catalog holds side by side need different prefixes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.prefix = prefix
+        self._written: dict[tuple[str, str], str] = {}
+        self._replaced: list[str] = []
         self._pending: list[tuple] = []
         self._depth = 0
         self._layers: set[str] = set()
@@ -39,10 +46,14 @@ class Warehouse:
     def commit_log(self) -> str:
         return f"{self.root}/_commits"
 
+    def qualified(self, layer: str, name: str) -> str:
+        """The relation's name for SQL text."""
+        return f"`{self.prefix}{layer}`.`{name}`"
+
     def ensure_layer(self, layer: str) -> None:
         if layer in self._layers:
             return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` "
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` "
                        f"LOCATION '{self.root}/{layer}'")
         self._layers.add(layer)
 
@@ -51,11 +62,15 @@ class Warehouse:
         """Group publications: their commit records are written once, at the end.
 
         If the step fails, the catalog may already show some new versions in
-        this session, but the log (what a new session attaches) does not.
+        this session, but the log (what a new session attaches) never does.
         """
         self._depth += 1
+        before = len(self._pending)
         try:
             yield self
+        except BaseException:
+            del self._pending[before:]
+            raise
         finally:
             self._depth -= 1
         if self._depth == 0:
@@ -77,7 +92,7 @@ class Warehouse:
     def _existing_kind(self, layer: str, name: str) -> str | None:
         """'VIEW', another table type, or None when the catalog has no such relation."""
         try:
-            return self.spark.catalog.getTable(f"{layer}.{name}").tableType
+            return self.spark.catalog.getTable(self.qualified(layer, name)).tableType
         except AnalysisException:
             return None
 
@@ -92,7 +107,7 @@ class Warehouse:
         reading the Parquet footers back.
         """
         self.ensure_layer(layer)
-        qualified = f"`{layer}`.`{name}`"
+        qualified = self.qualified(layer, name)
         kind = self._existing_kind(layer, name)
         if kind not in (None, "VIEW") and schema is not None and self._same_columns(qualified, schema):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
@@ -112,7 +127,7 @@ class Warehouse:
 
     def _register_view(self, layer: str, name: str, sql: str) -> None:
         self.ensure_layer(layer)
-        qualified = f"`{layer}`.`{name}`"
+        qualified = self.qualified(layer, name)
         kind = self._existing_kind(layer, name)
         if kind is not None and kind != "VIEW":
             self.spark.sql(f"DROP TABLE {qualified}")
@@ -147,6 +162,9 @@ class Warehouse:
             for name, (location, _, schema) in written.items():
                 self._register_table(layer, name, location, schema)
                 self._record(layer, name, "table", location, None)
+                if (layer, name) in self._written:
+                    self._replaced.append(self._written[layer, name])
+                self._written[layer, name] = location
         return {name: rows for name, (_, rows, _) in written.items()}
 
     def attach_table(self, layer: str, name: str, location: str) -> None:
@@ -160,17 +178,48 @@ class Warehouse:
         self._record(layer, name, "view", None, sql)
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(f"`{layer}`.`{name}`")
+        return self.spark.table(self.qualified(layer, name))
+
+    def _latest(self) -> dict[tuple[str, str], Row]:
+        """The last committed version of every relation."""
+        if not path_exists(self.spark, self.commit_log):
+            return {}
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
+        # One row per relation of the layers.
+        latest = log.groupBy("layer", "name").agg(F.max_by(F.struct("kind", "location", "definition"), "committed_at").alias("c"))
+        return {(r["layer"], r["name"]): r for r in latest.select("layer", "name", "c.*").collect()}
+
+    def written_version(self, layer: str, name: str) -> str | None:
+        """The folder of the table's last version, if this warehouse wrote one."""
+        found = self._latest().get((layer, name))
+        inside = found is not None and (found["location"] or "").startswith(f"{self.root}/")
+        return found["location"] if inside else None
+
+    def superseded_versions(self) -> list[str]:
+        """Folders of table versions that no relation shows any more, oldest first."""
+        if not path_exists(self.spark, self.commit_log):
+            return []
+        current = {r["location"] for r in self._latest().values()}
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log).where(F.col("location").startswith(f"{self.root}/"))
+        return [r["location"] for r in log.orderBy("committed_at").select("location").collect() if r["location"] not in current]
+
+    def remove_replaced(self) -> int:
+        """Delete the table versions that this object wrote and then replaced; returns their number.
+
+        Queries that still read them fail, so call this when none runs.
+        Versions of earlier runs stay; ``superseded_versions`` lists them.
+        """
+        jvm, configuration = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for location in self._replaced:
+            path = jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(configuration).delete(path, True)
+        done, self._replaced = len(self._replaced), []
+        return done
 
     def reattach(self) -> list[tuple[str, str, str]]:
         """Register the latest committed version of every relation in this session."""
-        log = self.spark.read.parquet(self.commit_log)
-        latest = (log.groupBy("layer", "name")
-                  .agg(F.max_by(F.struct("kind", "location", "definition"),
-                                "committed_at").alias("c"))
-                  .select("layer", "name", "c.*").collect())
         attached = []
-        for r in sorted(latest, key=lambda r: (r["kind"] == "view", r["layer"], r["name"])):
+        for r in sorted(self._latest().values(), key=lambda r: (r["kind"] == "view", r["layer"], r["name"])):
             if r["kind"] == "table":
                 self._register_table(r["layer"], r["name"], r["location"])
             else:
