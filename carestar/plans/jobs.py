@@ -490,13 +490,12 @@ def appointments_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed extract lines of ``folder`` to a record sink until caught up."""
+    """Stream the landed extract lines of ``folder`` into the raw tables until caught up."""
     from carestar.session import fresh_run_dir
-    from carestar.streaming.extract_stream import ingested_records, start_extract_stream
+    from carestar.streaming.extract_stream import ingested_records, publish_ingested_tables, start_extract_stream
     run = fresh_run_dir(spark, "extract_stream_ingest")
-    query = start_extract_stream(spark, folder, f"{run}/sink", f"{run}/checkpoint",
-                                 file_glob="extract_lines*.parquet")
-    query.awaitTermination()
+    start_extract_stream(spark, folder, f"{run}/sink", f"{run}/checkpoint", file_glob="extract_lines*.parquet").awaitTermination()
+    publish_ingested_tables(_warehouse(spark), f"{run}/sink")
     return ingested_records(spark, f"{run}/sink")
 
 

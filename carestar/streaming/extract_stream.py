@@ -1,136 +1,119 @@
-"""Continuous ingest of extract lines as files land.
+"""Continuous ingest of extract lines into the raw tables as files land.
 
 Lines are read as a stream; a file's lines may arrive over several micro-
-batches and in any order.  A small piece of state per file remembers its
-header, and holds records that arrive before the header until it comes.
-Parsing itself is the same JVM expression as the batch parse.
-
-Records go to a Parquet file sink partitioned by entity, whose commit log and
-the query checkpoint together give exactly-once output across restarts: a
-batch that is re-run after a crash replaces its uncommitted files, and files
-of uncommitted batches are never read.  Each entity partition is that raw
-table's append-only store, stamped with ``_loaded_at`` and ``_source_file``.
+batches and in any order.  Each batch binds its records to the headers known so
+far by a join.  Records that come before their file's header are stored as they
+are, and become rows in the batch that brings the header, so nothing waits in
+memory.
+
+A batch is one folder of the sink.  It is written under a name that readers
+pass over and gets its own name when it is complete.  A batch that runs again
+after a stop finds its folder and does nothing, so every record counts once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import datetime, timezone
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carestar.plans.staging import ENTITIES, LOADED_AT, SOURCE_FILE
-from carestar.sources.extracts import LINE_SCHEMA, bind_fields, entity_of, explode_fields
-
-_MATCHED_SCHEMA = "file_name string, line_number bigint, line string, header string"
-_STATE_SCHEMA = "header string, pending_numbers array<bigint>, pending_lines array<string>"
-
-RECORD_SCHEMA = ("file_name string, line_number bigint, fields map<string,string>, "
-                 "_loaded_at string, _source_file string, entity string")
-
-# Widest header the stream accepts; a wider one stops the query with an error.
-DEFAULT_MAX_COLUMNS = 64
-
-# Groups each file's records are spread over while matching headers.
-DEFAULT_SPREAD = 16
-
-
-def header_matcher():
-    """The per-group state function: emit records with their file's header and
-    hold records that arrive before it.
-
-    Records stream through batch by batch once the header is known; only
-    records waiting for their header are kept, in the group's state.  It is
-    built inside this factory so that Spark ships it by value: Python workers
-    need no copy of this package.
-    """
-    def attach_header(key: tuple, batches: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-        file_name = key[0]
-        if state.exists:
-            header, pend_n, pend_l = state.get
-            waiting_n, waiting_l = list(pend_n or []), list(pend_l or [])
-        else:
-            header, waiting_n, waiting_l = None, [], []
-        for pdf in batches:
-            heads = pdf[pdf["line_number"] == 1]
-            if header is None and len(heads):
-                header = heads["line"].iloc[0]
-            body = pdf[pdf["line_number"] > 1]
-            if header is None:
-                waiting_n.extend(int(n) for n in body["line_number"])
-                waiting_l.extend(body["line"])
-                continue
-            if waiting_n:
-                yield pd.DataFrame({"file_name": file_name, "line_number": waiting_n,
-                                    "line": waiting_l, "header": header})
-                waiting_n, waiting_l = [], []
-            if len(body):
-                yield pd.DataFrame({"file_name": file_name,
-                                    "line_number": body["line_number"].astype("int64"),
-                                    "line": body["line"], "header": header})
-        state.update((header, waiting_n, waiting_l))
-
-    return attach_header
-
-
-def parsed_record_stream(lines: DataFrame, max_columns: int = DEFAULT_MAX_COLUMNS,
-                         load_stamp=None, spread: int = DEFAULT_SPREAD) -> DataFrame:
-    """Streaming records: entity, file_name, line_number, fields, _loaded_at, _source_file.
-
-    A file's records are spread over ``spread`` groups by line number and its
-    header line is copied to each of them, so one huge file is matched by
-    many tasks; each group keeps its own copy of the header.
-    """
-    kept = lines.where((F.col("line_number") == 1) | (F.col("line") != ""))
-    salt = F.when(F.col("line_number") == 1, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(
-        F.array(F.pmod(F.xxhash64("line_number"), F.lit(spread)).cast("int")))
-    salted = kept.withColumn("_group", F.explode(salt))
-    matched = salted.groupBy("file_name", "_group").applyInPandasWithState(
-        header_matcher(), _MATCHED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    stamp = load_stamp if load_stamp is not None else F.date_format(
-        F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
-    return bind_fields(matched, max_columns, strict_width=True).select(
-        entity_of(F.col("file_name")).alias("entity"), "file_name", "line_number", "fields",
-        stamp.alias(LOADED_AT), F.col("file_name").alias(SOURCE_FILE))
+from carestar.session import path_exists, run_token
+from carestar.sources.extracts import (LINE_SCHEMA, bind_values, entity_of, explode_fields, header_lines, header_width,
+                                       record_lines, with_header_names)
+from carestar.sources.layers import Warehouse
+
+#: A stored row is a header, a record waiting for its header, or a record with its fields.
+HEADER, WAITING, RECORD = "header", "waiting", "record"
+STORED = (f"file_name string, line_number bigint, line string, fields map<string,string>, {LOADED_AT} string, "
+          f"{SOURCE_FILE} string, batch bigint, kind string, entity string")
+
+
+def _stored(spark: SparkSession, sink: str, kind: str) -> DataFrame:
+    """Rows of one kind in all complete batches."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).parquet(sink).where(F.col("kind") == kind)
+
+
+def batch_rows(lines: DataFrame, headers: DataFrame, waiting: DataFrame, loaded_at: str) -> DataFrame:
+    """What a batch of lines adds to the sink, given the headers and waiting records of earlier batches."""
+    arrived = lines.where("line_number = 1").select("file_name", "line_number", "line")
+    known = arrived.unionByName(headers.select(*arrived.columns))
+    width = header_width(known)
+    names = with_header_names(header_lines(known), width).select("file_name", "names")
+    due = waiting.select("file_name", "line_number", "line").join(arrived, "file_name", "left_semi")
+    bodies = record_lines(lines).unionByName(due).join(names, "file_name", "left")
+    bound = F.col("names").isNotNull()
+    records = bind_values(bodies, width).select(
+        "file_name", "line_number", F.when(~bound, F.col("line")).alias("line"), F.when(bound, F.col("fields")).alias("fields"),
+        F.when(bound, RECORD).otherwise(WAITING).alias("kind"))
+    rows = records.unionByName(arrived.withColumn("kind", F.lit(HEADER)), allowMissingColumns=True)
+    return rows.withColumns({LOADED_AT: F.lit(loaded_at), SOURCE_FILE: F.col("file_name"), "entity": entity_of(F.col("file_name"))})
+
+
+def _add_batch(sink: str):
+    def add(lines: DataFrame, batch: int) -> None:
+        spark = lines.sparkSession
+        if path_exists(spark, f"{sink}/batch={batch}"):
+            return
+        stamp = datetime.now(timezone.utc).isoformat(timespec="microseconds")
+        lines.persist()
+        unfinished = f"{sink}/_unfinished-{run_token()}"
+        batch_rows(lines, _stored(spark, sink, HEADER), _stored(spark, sink, WAITING), stamp).write.partitionBy("kind", "entity").parquet(unfinished)
+        lines.unpersist()
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = path(sink).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.rename(path(unfinished), path(f"{sink}/batch={batch}")):
+            raise OSError(f"batch {batch} is written, but can't be named {sink}/batch={batch}")
+    return add
 
 
 def start_extract_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
-                         max_columns: int = DEFAULT_MAX_COLUMNS,
                          file_glob: str | None = None) -> StreamingQuery:
     """Start the ingest of Parquet line files landing in the folder ``landing``.
 
     ``file_glob`` restricts the files read (for a folder shared with others).
 
     ``available_now`` processes what has landed and stops; otherwise the
-    query keeps running.  ``checkpoint`` keeps offsets and state, so a
-    restarted query resumes where the last committed batch ended.
+    query keeps running.  ``checkpoint`` keeps the progress, so a restarted
+    query resumes after the last complete batch; it belongs to this ``sink``
+    and must not be used with another.
     """
     reader = spark.readStream.schema(LINE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing)
-    records = parsed_record_stream(lines, max_columns)
-    writer = (records.writeStream.format("parquet").partitionBy("entity")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
-    return writer.start(sink)
+    writer = reader.parquet(landing).writeStream.foreachBatch(_add_batch(sink.rstrip("/"))).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
 def ingested_records(spark: SparkSession, sink: str) -> DataFrame:
-    """Committed records of the sink as (file_name, line_number, column_name, value)."""
-    return explode_fields(spark.read.schema(RECORD_SCHEMA).parquet(sink))
+    """All records so far as (file_name, line_number, column_name, value)."""
+    return explode_fields(_stored(spark, sink, RECORD))
 
 
 def ingested_raw_table(spark: SparkSession, sink: str, entity: str) -> DataFrame:
-    """The appended rows of ``raw_<entity>`` in table column order."""
-    e = ENTITIES[entity]
-    return (spark.read.schema(RECORD_SCHEMA).parquet(sink).where(F.col("entity") == entity)
-            .select(*[F.col("fields")[c].alias(c) for c in e.columns], LOADED_AT, SOURCE_FILE))
+    """The rows of ``raw_<entity>`` so far, in table column order."""
+    return _stored(spark, sink, RECORD).where(F.col("entity") == entity).selectExpr(*_raw_columns(entity))
+
+
+def _raw_columns(entity: str) -> list[str]:
+    return [*[f"fields['{c}'] AS `{c}`" for c in ENTITIES[entity].columns], LOADED_AT, SOURCE_FILE]
+
+
+def publish_ingested_tables(wh: Warehouse, sink: str) -> list[str]:
+    """Show the raw tables of the entities that have records; each follows the
+    stream, so later batches need no new call.  Returns the tables' names."""
+    found = {r["entity"] for r in _stored(wh.spark, sink, RECORD).select("entity").distinct().collect()}
+    tables = [e for e in ENTITIES.values() if e.name in found]
+    with wh.step():
+        for e in tables:
+            wh.publish_view("raw", e.raw_table, (f"SELECT {', '.join(_raw_columns(e.name))} FROM parquet.`{sink}` "
+                                                 f"WHERE kind = '{RECORD}' AND entity = '{e.name}'"))
+    return [e.raw_table for e in tables]

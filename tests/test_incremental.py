@@ -8,9 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from carestar.plans.staging import APPOINTMENTS, stage
+from carestar.plans.pipeline import ingest_raw_extracts
+from carestar.plans.staging import APPOINTMENTS, ENTITIES, stage
 from carestar.sources.extracts import LINE_SCHEMA, extract_parse
-from carestar.streaming.extract_stream import ingested_raw_table, ingested_records, start_extract_stream
+from carestar.sources.layers import Warehouse
+from carestar.streaming.extract_stream import ingested_raw_table, ingested_records, publish_ingested_tables, start_extract_stream
 from carestar.streaming.upsert import MergedTable, apply_loads, reapply_load
 
 
@@ -84,3 +86,33 @@ def test_stream_matches_batch_across_restarts(spark, sf001, scratch):
     assert _sorted(got) == _sorted(extract_parse(lines))
     patients = ingested_raw_table(spark, sink, "patients")
     assert patients.where(F.col("_source_file").isNull() | F.col("_loaded_at").isNull()).count() == 0
+
+
+def test_streamed_raw_tables_equal_a_batch_ingest(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/extract_lines.parquet")
+    rows = sorted(map(tuple, lines.collect()), key=lambda r: (r[0], r[1]))
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    streamed, batch = Warehouse(spark, f"{scratch}/s", "streamed_"), Warehouse(spark, f"{scratch}/b", "batch_")
+    for k in range(3):
+        _land(rows[k::3], landing, f"part{k}")
+        start_extract_stream(spark, landing, sink, ckpt).awaitTermination()
+        if k == 0:
+            publish_ingested_tables(streamed, sink)
+    ingest_raw_extracts(batch, lines)
+    assert set(publish_ingested_tables(streamed, sink)) == {e.raw_table for e in ENTITIES.values()}
+    for e in ENTITIES.values():
+        columns = [*e.columns, "_source_file"]
+        assert _sorted(streamed.table("raw", e.raw_table).select(*columns)) == _sorted(batch.table("raw", e.raw_table).select(*columns))
+
+
+def test_a_batch_that_runs_again_adds_nothing(spark, scratch):
+    """A stop between the batch's folder and the stream's own progress record makes Spark run the batch again."""
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    wide = ",".join(["doctor_id", *[f"c{k}" for k in range(90)]])
+    _land([("doctors_1.csv", 2, "D1,x"), ("doctors_1.csv", 1, wide), ("doctors_1.csv", 3, "")], landing, "part0")
+    start_extract_stream(spark, landing, sink, ckpt).awaitTermination()
+    os.remove(f"{ckpt}/commits/0")
+    os.remove(f"{ckpt}/commits/.0.crc")
+    start_extract_stream(spark, landing, sink, ckpt).awaitTermination()
+    assert [r.doctor_id for r in ingested_raw_table(spark, sink, "doctors").collect()] == ["D1"]
+    assert ingested_records(spark, sink).count() == 91
