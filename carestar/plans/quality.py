@@ -2,9 +2,9 @@
 
 Checks run after the models are built and never block a write.  Each generic
 check returns its violations (no rows is a pass); the report counts failures
-per declared check in one plan.  Counting checks reduce the checked column to
-its distinct values map-side before anything is joined, so a value that a
-third of the rows hold costs one row in the shuffle.
+per declared check in one plan.  Counting checks turn all checked columns into
+rows of check and value and group them once.  Tasks combine equal values before
+the shuffle, so a value that a third of the rows hold costs one row there.
 """
 
 from __future__ import annotations
@@ -96,18 +96,6 @@ class Models:
 # --------------------------------------------------------- generic checks
 
 
-def check_unique(df: DataFrame, col: str) -> DataFrame:
-    """Non-NULL values of ``col`` held by more than one row, with their counts."""
-    return (df.where(F.col(col).isNotNull()).groupBy(col)
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1))
-
-
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is NULL (an empty or blank string is not NULL)."""
-    return df.where(F.col(col).isNull())
-
-
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` matches no parent ``field``."""
     keys = parent.select(F.col(field).alias("_parent_key"))
@@ -121,71 +109,70 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def _value_counts(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Distinct values of ``col`` as ``name`` with their row counts as ``_n``.
-
-    The key checks and the parent side of the references group the same
-    keys this same way, so Spark reuses one shuffle for both.
-    """
-    return df.groupBy(F.col(col).alias(name)).agg(F.count(F.lit(1)).alias("_n"))
-
-
-def _matched_refs(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Distinct child values (``_ref``) with row counts (``_n``) and the row
-    count of the matching parent key (``_parent_rows``, NULL when absent).
+def _grouped_values(models, uses: Sequence[tuple[int, str, str, bool]]) -> DataFrame:
+    """The values of several checks: number, value, its rows in the checked
+    column (own) and in the column it refers to (parents).
 
-    Both sides are reduced to distinct values map-side, so the join moves
-    one row per value; each value meets at most one key, so counts over the
-    result stay exact.
+    ``uses`` holds a check's number, a model, its column, and whether the check
+    refers to that column.  Each model is read once, whatever the number of
+    checks on it, and a reference meets its parents in the grouping, without a join.
     """
-    keys = _value_counts(parent, field, "_key").withColumnRenamed("_n", "_parent_rows")
-    return _value_counts(child, col, "_ref").join(keys, F.col("_ref") == F.col("_key"), "left")
+    parts = []
+    for model in dict.fromkeys(m for _, m, _, _ in uses):
+        columns = [F.struct(F.lit(k).alias("number"), F.col(c).cast("string").alias("value"), F.lit(parent).alias("parent"))
+                   for k, m, c, parent in uses if m == model]
+        parts.append(models[model].select(F.inline(F.array(*columns))))
+    return _stacked(parts).groupBy("number", "value").agg(F.count_if(~F.col("parent")).alias("own"), F.count_if("parent").alias("parents"))
 
 
-def _orphan_rows() -> Column:
-    """Over ``_matched_refs``: child rows whose non-NULL value has no parent."""
-    hit = F.when(F.col("_ref").isNotNull() & F.col("_parent_rows").isNull(), F.col("_n"))
-    return F.coalesce(F.sum(hit), F.lit(0)).cast("bigint")
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
-def _null_rows() -> Column:
-    """Over ``_matched_refs``: child rows whose value is NULL."""
-    return F.coalesce(F.sum(F.when(F.col("_ref").isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
+def _numbered(df: DataFrame, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small table of checks beside their figures; a check without any values keeps NULLs."""
+    return df.sparkSession.createDataFrame(list(rows), schema).join(df, "number", "left")
 
 
-def _key_failures(df: DataFrame, model: str, col: str) -> DataFrame:
-    """'unique' and 'not_null' failures of one key from one grouping."""
-    g = _value_counts(df, col, "_v")
-    s = g.agg(F.count_if(F.col("_v").isNotNull() & (F.col("_n") > 1)).alias("u"),
-              F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0))
-              .cast("bigint").alias("nn"))
-    return s.selectExpr(f"'{model}' AS model", f"'{col}' AS column_name",
-                        "stack(2, 'unique', u, 'not_null', nn) AS (check_name, failures)")
+def _held() -> Column:
+    """Over grouped values: those that the checked column holds."""
+    return F.col("value").isNotNull() & (F.col("own") > 0)
 
 
-def _labels(model: str, col: str, check: str) -> list[Column]:
-    return [F.lit(model).alias("model"), F.lit(col).alias("column_name"),
-            F.lit(check).alias("check_name")]
+def _orphan_rows() -> Column:
+    return F.sum(F.when(_held() & (F.col("parents") == 0), F.col("own")))
 
 
-def _labelled(df: DataFrame, model: str, col: str, check: str, failures) -> DataFrame:
-    return df.agg(*_labels(model, col, check), failures.cast("bigint").alias("failures"))
+def _null_rows() -> Column:
+    return F.sum(F.when(F.col("value").isNull(), F.col("own")))
 
 
 def quality_report(staged: Staged, star: Star) -> DataFrame:
     """One row per declared check: model, column, check, failures, passed."""
-    models = Models(staged, star)
-    parts = [_key_failures(models[m], m, c) for m, c in KEY_CHECKS]
-    for m, c, p, f in RELATIONSHIPS:
-        parts.append(_matched_refs(models[m], c, models[p], f).agg(
-            *_labels(m, c, "relationships"), _orphan_rows().alias("failures")))
-    for m, c, values in ACCEPTED_VALUES:
-        bad = check_accepted_values(models[m], c, values)
-        parts.append(_labelled(bad, m, c, "accepted_values", F.count(F.lit(1))))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn("passed", F.col("failures") == 0)
+    checks, numbers, uses = declared_checks(), {}, []
+    for c in checks:
+        # A key's two checks share its values.
+        key = (c.model, c.column, "key" if c.name in ("unique", "not_null") else c.name)
+        if key not in numbers:
+            numbers[key] = len(numbers)
+            uses.append((numbers[key], c.model, c.column, False))
+            if c.parent:
+                uses.append((numbers[key], c.parent, c.field, True))
+    number = [numbers[c.model, c.column, "key" if c.name in ("unique", "not_null") else c.name] for c in checks]
+    accepted = F.lit(False)
+    for k, c in zip(number, checks):
+        if c.values:
+            accepted |= (F.col("number") == k) & F.col("value").isin(*c.values)
+    figures = _grouped_values(Models(staged, star), uses).groupBy("number").agg(
+        F.count_if(_held() & (F.col("own") > 1)).alias("unique"), _null_rows().alias("not_null"), _orphan_rows().alias("relationships"),
+        F.count_if(_held() & ~accepted).alias("accepted_values"))
+    report = _numbered(figures, [(k, c.model, c.column, c.name) for k, c in zip(number, checks)],
+                       "number int, model string, column_name string, check_name string")
+    failures = F.coalesce(*[F.when(F.col("check_name") == name, F.col(name)) for name in ("unique", "not_null", "relationships", "accepted_values")], F.lit(0))
+    return report.select("model", "column_name", "check_name", failures.cast("bigint").alias("failures")).withColumn("passed", F.col("failures") == 0)
 
 
 # ------------------------------------------------------------ listings
@@ -193,14 +180,10 @@ def quality_report(staged: Staged, star: Star) -> DataFrame:
 
 def unique_violations(staged: Staged, star: Star) -> DataFrame:
     """Key values held by more than one row, per declared 'unique' check."""
-    models = Models(staged, star)
-    parts = [check_unique(models[m], c).select(
-        F.lit(m).alias("model"), F.lit(c).alias("column_name"),
-        F.col(c).cast("string").alias("value"), "occurrences") for m, c in KEY_CHECKS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    grouped = _grouped_values(Models(staged, star), [(k, m, c, False) for k, (m, c) in enumerate(KEY_CHECKS)])
+    repeated = grouped.where(_held() & (F.col("own") > 1))
+    return _numbered(repeated, [(k, m, c) for k, (m, c) in enumerate(KEY_CHECKS)], "number int, model string, column_name string").where(
+        "own IS NOT NULL").select("model", "column_name", "value", F.col("own").alias("occurrences"))
 
 
 def not_null_violations(raw: RawTables, staged: Staged, star: Star) -> DataFrame:
@@ -246,12 +229,10 @@ def accepted_value_violations(staged: Staged) -> DataFrame:
 
 def unchecked_reference_counts(star: Star) -> DataFrame:
     """Dangling and NULL counts of the mart references no declared check covers."""
-    marts = dict(star.items())
-    parts = [_matched_refs(marts[m], c, marts[p], f).agg(
-        F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit(p).alias("parent"),
-        _orphan_rows().alias("orphan_rows"), _null_rows().alias("null_rows"))
-        for m, c, p, f in UNCHECKED_REFERENCES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    references = list(enumerate(UNCHECKED_REFERENCES))
+    uses = [(k, m, c, False) for k, (m, c, _, _) in references] + [(k, p, f, True) for k, (_, _, p, f) in references]
+    counted = _grouped_values(dict(star.items()), uses).groupBy("number").agg(_orphan_rows().alias("orphans"), _null_rows().alias("nulls"))
+    zero = F.lit(0).cast("bigint")
+    return _numbered(counted, [(k, m, c, p) for k, (m, c, p, _) in references],
+                     "number int, model string, column_name string, parent string").select(
+        "model", "column_name", "parent", F.coalesce("orphans", zero).alias("orphan_rows"), F.coalesce("nulls", zero).alias("null_rows"))
