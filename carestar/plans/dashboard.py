@@ -9,7 +9,7 @@ snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.plans import kpis
@@ -18,12 +18,16 @@ from carestar.plans.marts import Star
 TILE_SCHEMA = "tab string, tile string, label string, value double"
 
 
-def _tiles(df: DataFrame, tab: str, tile: str, label: Column | str | None,
-           value: str) -> DataFrame:
-    lab = F.lit(None).cast("string") if label is None else (
-        F.col(label) if isinstance(label, str) else label)
-    return df.select(F.lit(tab).alias("tab"), F.lit(tile).alias("tile"),
-                     lab.cast("string").alias("label"), F.col(value).cast("double").alias("value"))
+def _tiles(df: DataFrame, label: Column | str | None, *tiles: tuple) -> DataFrame:
+    """All tiles of one KPI, which is computed once: (tab, tile, value column)
+    each, and a condition where only some rows belong to the tile."""
+    name = F.lit(None) if label is None else F.col(label) if isinstance(label, str) else label
+    rows = []
+    for tab, tile, value, *condition in tiles:
+        row = F.struct(F.lit(tab).alias("tab"), F.lit(tile).alias("tile"), name.cast("string").alias("label"),
+                       F.col(value).cast("double").alias("value"))
+        rows.append(F.when(condition[0], row) if condition else row)
+    return df.select(F.inline(F.array_compact(F.array(*rows))))
 
 
 def _ym(df: DataFrame) -> Column:
@@ -34,66 +38,39 @@ def _ym(df: DataFrame) -> Column:
 def dashboard_tiles(star: Star, top_k: int = 10) -> DataFrame:
     """All tiles of the six tabs as (tab, tile, label, value)."""
     a, t, b = star.fct_appointments, star.fct_treatments, star.fct_billing
-    cards = kpis.overview_cards(a, b)
-    rates = kpis.collection_rate(b)
-    status = kpis.appointment_status_rates(a)
-    monthly = kpis.revenue_by_month(b)
-    vs_peak = kpis.revenue_vs_peak(b)
-    halves = kpis.half_year_change(b)
-    branches = kpis.branch_revenue_share(b, t, star.dim_doctor)
-    concentration = kpis.top_patient_concentration(b, top_k)
+    # One row per branch, so ranking them takes one small task.
+    largest = Window.partitionBy().orderBy(F.col("share").desc_nulls_last())
+    branches = kpis.branch_revenue_share(b, t, star.dim_doctor).withColumn("rank", F.row_number().over(largest))
+    monthly, vs_peak, open_amounts, visits = (kpis.revenue_by_month(b), kpis.revenue_vs_peak(b), kpis.receivables_over_time(b), kpis.visits_by_month(a))
     parts = [
-        _tiles(cards, "overview", "appointments", None, "appointments"),
-        _tiles(cards, "overview", "revenue", None, "revenue"),
-        _tiles(cards, "overview", "no_show_rate", None, "no_show_rate"),
-        _tiles(monthly, "finance", "revenue_by_month", _ym(monthly), "revenue"),
-        _tiles(kpis.receivables_over_time(b)
-               .transform(lambda d: d.withColumn("_ym", _ym(d))),
-               "finance", "outstanding_by_month", "_ym", "outstanding"),
-        _tiles(kpis.payment_status_mix(b), "finance", "amount_by_payment_status",
-               "payment_status", "amount"),
-        _tiles(kpis.payment_method_mix(b), "finance", "bills_by_payment_method",
-               "payment_method", "bills"),
-        _tiles(rates, "finance", "collection_rate", None, "collection_rate"),
-        _tiles(rates, "finance", "failure_rate", None, "failure_rate"),
-        _tiles(branches, "finance", "branch_revenue_share", "hospital_branch", "share"),
-        _tiles(kpis.revenue_by_doctor(b, t, star.dim_doctor), "finance", "revenue_by_doctor",
-               "doctor_id", "revenue"),
-        _tiles(kpis.visits_by_month(a)
-               .transform(lambda d: d.withColumn("_ym", _ym(d))),
-               "operations", "visits_by_month", "_ym", "appointments"),
-        _tiles(kpis.visits_by_specialization(a, star.dim_doctor), "operations",
-               "visits_by_specialization", "specialization", "appointments"),
-        _tiles(kpis.visits_by_doctor(a, star.dim_doctor), "operations", "visits_by_doctor",
-               "doctor_id", "appointments"),
-        _tiles(status, "operations", "no_show_rate", None, "no_show_rate"),
-        _tiles(status, "operations", "cancelled_rate", None, "cancelled_rate"),
-        _tiles(kpis.peak_slots(a).transform(lambda d: d.withColumn(
-            "_slot", F.format_string("%s@%s", F.col("day_of_week"), F.col("hour")))),
-               "operations", "visits_by_weekday_hour", "_slot", "appointments"),
-        _tiles(kpis.treatment_mix(t), "clinical", "treatments_by_type", "treatment_type",
-               "treatments"),
-        _tiles(kpis.treatment_mix(t), "clinical", "avg_cost_by_type", "treatment_type",
-               "avg_cost"),
-        _tiles(kpis.revenue_by_treatment_type(t), "clinical", "revenue_by_type",
-               "treatment_type", "revenue"),
-        _tiles(kpis.patient_age_distribution(star.dim_patient), "patients", "patients_by_age_band",
-               "age_band", "patients"),
-        _tiles(kpis.patient_gender_distribution(star.dim_patient), "patients",
-               "patients_by_gender", "gender", "patients"),
-        _tiles(kpis.insurer_mix(star.dim_patient, b), "patients", "billed_by_insurer",
-               "insurance_provider", "billed"),
-        _tiles(kpis.registration_cohorts(star.dim_patient), "patients", "patients_by_cohort",
-               "registration_year", "patients"),
-        _tiles(kpis.revenue_per_patient(b), "patients", "revenue_per_patient", None,
-               "revenue_per_patient"),
-        _tiles(vs_peak, "recommendations", "revenue_vs_peak", _ym(vs_peak), "vs_peak"),
-        _tiles(halves, "recommendations", "second_half_change", "year", "change"),
-        _tiles(concentration, "recommendations", "top_patient_share", None, "share"),
-        _tiles(branches.orderBy(F.col("share").desc_nulls_last()).limit(1),
-               "recommendations", "largest_branch_share", "hospital_branch", "share"),
-        _tiles(rates, "recommendations", "collection_rate", None, "collection_rate"),
-        _tiles(status, "recommendations", "no_show_rate", None, "no_show_rate"),
+        _tiles(kpis.overview_cards(a, b), None, ("overview", "appointments", "appointments"), ("overview", "revenue", "revenue"),
+               ("overview", "no_show_rate", "no_show_rate")),
+        _tiles(monthly, _ym(monthly), ("finance", "revenue_by_month", "revenue")),
+        _tiles(open_amounts, _ym(open_amounts), ("finance", "outstanding_by_month", "outstanding")),
+        _tiles(kpis.payment_status_mix(b), "payment_status", ("finance", "amount_by_payment_status", "amount")),
+        _tiles(kpis.payment_method_mix(b), "payment_method", ("finance", "bills_by_payment_method", "bills")),
+        _tiles(kpis.collection_rate(b), None, ("finance", "collection_rate", "collection_rate"), ("finance", "failure_rate", "failure_rate"),
+               ("recommendations", "collection_rate", "collection_rate")),
+        _tiles(branches, "hospital_branch", ("finance", "branch_revenue_share", "share"),
+               ("recommendations", "largest_branch_share", "share", F.col("rank") == 1)),
+        _tiles(kpis.revenue_by_doctor(b, t, star.dim_doctor), "doctor_id", ("finance", "revenue_by_doctor", "revenue")),
+        _tiles(visits, _ym(visits), ("operations", "visits_by_month", "appointments")),
+        _tiles(kpis.visits_by_specialization(a, star.dim_doctor), "specialization", ("operations", "visits_by_specialization", "appointments")),
+        _tiles(kpis.visits_by_doctor(a, star.dim_doctor), "doctor_id", ("operations", "visits_by_doctor", "appointments")),
+        _tiles(kpis.appointment_status_rates(a), None, ("operations", "no_show_rate", "no_show_rate"),
+               ("operations", "cancelled_rate", "cancelled_rate"), ("recommendations", "no_show_rate", "no_show_rate")),
+        _tiles(kpis.peak_slots(a), F.format_string("%s@%s", F.col("day_of_week"), F.col("hour")),
+               ("operations", "visits_by_weekday_hour", "appointments")),
+        _tiles(kpis.treatment_mix(t), "treatment_type", ("clinical", "treatments_by_type", "treatments"), ("clinical", "avg_cost_by_type", "avg_cost")),
+        _tiles(kpis.revenue_by_treatment_type(t), "treatment_type", ("clinical", "revenue_by_type", "revenue")),
+        _tiles(kpis.patient_age_distribution(star.dim_patient), "age_band", ("patients", "patients_by_age_band", "patients")),
+        _tiles(kpis.patient_gender_distribution(star.dim_patient), "gender", ("patients", "patients_by_gender", "patients")),
+        _tiles(kpis.insurer_mix(star.dim_patient, b), "insurance_provider", ("patients", "billed_by_insurer", "billed")),
+        _tiles(kpis.registration_cohorts(star.dim_patient), "registration_year", ("patients", "patients_by_cohort", "patients")),
+        _tiles(kpis.revenue_per_patient(b), None, ("patients", "revenue_per_patient", "revenue_per_patient")),
+        _tiles(vs_peak, _ym(vs_peak), ("recommendations", "revenue_vs_peak", "vs_peak")),
+        _tiles(kpis.half_year_change(b), "year", ("recommendations", "second_half_change", "change")),
+        _tiles(kpis.top_patient_concentration(b, top_k), None, ("recommendations", "top_patient_share", "share")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -301,8 +301,9 @@ def revenue_per_patient_by_branch(spark: SparkSession, folder: str) -> DataFrame
 
 
 def completed_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
-    return kpis.completed_revenue(s.fct_billing, s.fct_treatments, s.fct_appointments)
+    # The staged treatments know their visit, so the treatment fact's own join isn't needed.
+    st = _lazy_staged(spark, folder)
+    return kpis.completed_revenue(marts.fct_billing(st.billing), st.treatments, marts.fct_appointments(st.appointments))
 
 
 # --------------------------------------------------------------- follow-up
@@ -382,8 +383,10 @@ def billed_unattended_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """A few rows of the treatment fact for a spot check after a build."""
-    return _star(spark, folder).fct_treatments.limit(n)
+    """A few rows of the treatment fact for a spot check after a build: of the
+    published table, or of the models where none is published."""
+    published = _warehouse(spark).written_version("analytics", "fct_treatments")
+    return (spark.read.parquet(published) if published else _star(spark, folder).fct_treatments).limit(n)
 
 
 # ------------------------------------------------- ingest, build and refresh

@@ -189,6 +189,15 @@ def published_star(wh: Warehouse):
     return Star(**{name: wh.table("analytics", name) for name in MART_NAMES})
 
 
+def _row_count(wh: Warehouse, layer: str, name: str) -> DataFrame:
+    """The number of rows of a relation.  A staged model has one per raw key, so
+    only the key column is read for it."""
+    for e in ENTITIES.values():
+        if (layer, name) == ("staging", e.model):
+            return wh.table("raw", e.raw_table).agg(F.countDistinct(e.key).alias("rows"))
+    return wh.table(layer, name).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def table_catalog(wh: Warehouse) -> DataFrame:
     """Every relation of the three layers with its columns, types and row count."""
     spark = wh.spark
@@ -201,7 +210,7 @@ def table_catalog(wh: Warehouse) -> DataFrame:
         df = wh.table(layer, name)
         for pos, field in enumerate(df.schema.fields, start=1):
             columns.append((layer, name, kind, field.name.lower(), pos, field.dataType.simpleString()))
-        c = df.agg(F.count(F.lit(1)).alias("rows")).select(
+        c = _row_count(wh, layer, name).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("relation"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     meta = spark.createDataFrame(columns, "layer string, relation string, kind string, "

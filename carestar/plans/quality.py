@@ -103,12 +103,6 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: st
             .join(keys, F.col(col) == F.col("_parent_key"), "left_anti"))
 
 
-def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
-    """Non-NULL values of ``col`` outside ``values``, with their row counts."""
-    return (df.where(F.col(col).isNotNull() & ~F.col(col).isin(*values)).groupBy(col)
-            .agg(F.count(F.lit(1)).alias("rows")))
-
-
 def _grouped_values(models, uses: Sequence[tuple[int, str, str, bool]]) -> DataFrame:
     """The values of several checks: number, value, its rows in the checked
     column (own) and in the column it refers to (parents).
@@ -217,14 +211,15 @@ def orphan_violations(staged: Staged, star: Star) -> DataFrame:
 
 
 def accepted_value_violations(staged: Staged) -> DataFrame:
+    """Values outside the accepted lists, with their rows."""
     by_model = {e.model: n for n, e in ENTITIES.items()}
-    parts = [check_accepted_values(getattr(staged, by_model[m]), c, values).select(
-        F.lit(m).alias("model"), F.lit(c).alias("column_name"),
-        F.col(c).alias("value"), "rows") for m, c, values in ACCEPTED_VALUES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    checks = list(enumerate(ACCEPTED_VALUES))
+    grouped = _grouped_values({m: getattr(staged, by_model[m]) for _, (m, _, _) in checks}, [(k, m, c, False) for k, (m, c, _) in checks])
+    accepted = F.lit(False)
+    for k, (_, _, values) in checks:
+        accepted |= (F.col("number") == k) & F.col("value").isin(*values)
+    return _numbered(grouped.where(_held() & ~accepted), [(k, m, c) for k, (m, c, _) in checks], "number int, model string, column_name string").where(
+        "own IS NOT NULL").select("model", "column_name", "value", F.col("own").alias("rows"))
 
 
 def unchecked_reference_counts(star: Star) -> DataFrame:
