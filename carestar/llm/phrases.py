@@ -38,7 +38,7 @@ LOWERED = 0.4
 #: Bits of the bitmap: 16 MB.
 BITS = 27
 #: Bytes of text whose phrases are counted together.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: Copies of each part's count, so that a part of many phrases is looked up by many tasks.
 SALTS = 16
 
