@@ -1,22 +1,62 @@
-"""Connected components of a link table, by joins alone."""
+"""Connected components of a link table."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.storage import checkpointed
 
 
+#: Links that a task holds at once.
+HELD_LINKS = 500_000
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Every node of the given links with the smallest node they connect it to."""
+    ends = np.stack([np.concatenate([x.column(side).to_numpy() for x in batches]) for side in ("a", "b")])
+    nodes, places = np.unique(ends, return_inverse=True)
+    parent = list(range(len(nodes)))
+
+    def root(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for a, b in places.reshape(ends.shape).T.tolist():
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    smallest = nodes[[root(x) for x in range(len(nodes))]]
+    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(smallest)], ["a", "b"])
+
+
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(x.num_rows for x in held) >= HELD_LINKS:
+            yield _stars(held)
+            held = []
+    if held:
+        yield _stars(held)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the component is
     its smallest node.
 
-    Each step gives a node the least label among its neighbours and then the
+    Tasks first replace their own links by stars, which leaves short paths and
+    few steps.  Each step gives a node the least label among its neighbours and then the
     label of that label, so chains shorten by half and stars end in one step.
     Labels are combined before the shuffle, which keeps a node with very many
     links from filling one task.
     """
+    links = links.select("a", "b").distinct().mapInArrow(_shorten, "a long, b long")
     both = checkpointed(
         links.select(F.col("a").alias("node"), F.col("b").alias("other"))
         .union(links.select(F.col("b").alias("node"), F.col("a").alias("other")))

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from carestar.llm import decontamination, license_notices, near_duplicates, repeated_passages, sharding
+from carestar.llm.components import connected_components
 from tests.llm.corpus import LOWER, documents, plain, rows_by_id, spaced, table, words
 
 @pytest.fixture(scope="module")
@@ -20,6 +21,13 @@ def docs(spark, texts):
     return table(spark, texts)
 
 
+def test_components_of_a_shuffled_path_a_star_and_repeated_links(spark):
+    path = [(x * 7919) % 3001 for x in range(3001)]
+    links = [*zip(path, path[1:]), *((5000, x) for x in range(5001, 5100)), (6001, 6000), (6000, 6001)]
+    found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    assert found == {x: 0 for x in path} | {x: 5000 for x in range(5000, 5100)} | {6000: 6000, 6001: 6000}
+
+
 def test_near_duplicates_equal_brute_force(docs, texts):
     sets = {}
     for k, text in texts.items():
