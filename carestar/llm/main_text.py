@@ -2,8 +2,8 @@
 
 Each paragraph passes points for its length and its commas to the elements
 around it, fewer the further out they are.  Points count less the more of an
-element's text lies in links.  The best element and those of its siblings that
-score well are kept, without menus, adverts, forms and the like inside them.
+element's text lies in links.  Points choose the article; what it holds is then
+kept however short it is, without menus, adverts, forms and the like.
 A class such as "has-sidebar" may also stand on the element around the whole
 article, so what a class marks is only left out once the page's text is known.
 """
@@ -11,7 +11,7 @@ article, so what a class marks is only left out once the page's text is known.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -41,7 +41,15 @@ AROUND = frozenset(
     "consent contentinfo cookie cookies disclaimer disqus footer gdpr login masthead menu menubar modal nav navbar "
     "navigation newsletter notice notices pagination pager popup promo promoted related replies reply respond search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Those of them that also name subjects ("share-price"), so every other word beside
+#: them must name a part of a page ("share-buttons").
+AMBIGUOUS = frozenset("banner consent menu notice notices related search share social sponsor subscription".split())
+PAGE_PARTS = frozenset(
+    "area articles bar block body bottom box button buttons container content footer form group header icon icons inner "
+    "item items left link links list main media outer page posts right section site slot stories text top wrapper".split())
 MAIN = frozenset({"article", "main"})
+#: Elements whose text belongs to the story beside it even if it is short and no sentence.
+STORY_PARTS = frozenset("ul ol dl figure figcaption blockquote pre table".split())
 #: Elements that hold one paragraph, so their points go to the element around them.
 PARAGRAPHS = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 pre blockquote figcaption".split())
 
@@ -83,8 +91,11 @@ def _is_aside(name: str, parent: Element) -> bool:
 def _is_marked(name: str, attributes: str) -> bool:
     if name in ("html", "body", *MAIN) or "=" not in attributes:
         return False
-    words = re.split(r"[^a-z]+", " ".join("".join(x) for x in LABELS.findall(attributes)).lower())
-    return not AROUND.isdisjoint(words)
+    for label in " ".join("".join(x) for x in LABELS.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", label))
+        if words & (AROUND - AMBIGUOUS) or (words & AMBIGUOUS and words <= AMBIGUOUS | PAGE_PARTS):
+            return True
+    return False
 
 
 def _marked(element: Element | None) -> Iterator[Element]:
@@ -211,15 +222,38 @@ def _add_points(blocks: list[Block]) -> None:
             at = at.parent
 
 
+def _in_article(x: Element) -> bool:
+    """Whether a part of an article element is text and not a list of links."""
+    if x.name in ("figure", "figcaption"):
+        return True
+    return x.linked < (x.size if x.name in PARAGRAPHS else MOST_LINKS * x.size)
+
+
+def _beside_story(x: Element, last: str) -> bool:
+    """Whether an element beside the story belongs to it, where no article element
+    says so; ``last`` is the element's last block."""
+    if x.size >= LONG_PARAGRAPH or x.name in STORY_PARTS:
+        return x.linked < MOST_LINKS * x.size
+    return not x.linked and last.endswith((".", "!", "?", "…", "。"))
+
+
 def _best(root: Element, blocks: list[Block]) -> list[str]:
     if not blocks:
         return []
     _add_points(blocks)
     known: dict[int, Element] = {}
+    children: dict[int, list[Element]] = {}
     for block in blocks:
         holder = block.holder
         while holder is not None and id(holder) not in known:
             known[id(holder)] = holder
+            children.setdefault(id(holder.parent), []).append(holder)
+            holder = holder.parent
+    last: dict[int, str] = {}
+    for block in reversed(blocks):
+        holder = block.holder
+        while holder is not None and id(holder) not in last:
+            last[id(holder)] = block.text
             holder = holder.parent
 
     def score(x: Element) -> float:
@@ -228,25 +262,33 @@ def _best(root: Element, blocks: list[Block]) -> list[str]:
     best = max((x for x in known.values() if x.name not in PARAGRAPHS),
                key=lambda x: (score(x), -x.first), default=root)
     least = max(10.0, 0.2 * score(best))
-    while best.name not in MAIN and best.parent is not None and best.parent.size == best.size:
-        best = best.parent  # the same text, but its siblings may hold the headline
-    siblings = [x for x in known.values() if x.parent is best.parent and x is not best and x.parent is not None]
-    last = {id(block.holder): block.text for block in blocks}
-    kept, follows = {id(best)}, False
-    for x in sorted([*siblings, best], key=lambda x: x.first, reverse=True):
-        if x is best:
-            follows = True
-        elif x.name in HEADINGS:  # of something kept
-            good = follows and x.linked < MOST_LINKS * x.size
-        elif x.name in PARAGRAPHS and x.size:
-            good = (x.linked < MOST_LINKS * x.size if x.size >= LONG_PARAGRAPH
-                    else not x.linked and last.get(id(x), "").endswith((".", "!", "?", "…", "。")))
-        else:
-            good = score(x) >= least
-        if x is not best:
-            follows = good or (follows and x.first < best.first)
+    kept = {id(best)}
+
+    def keep_siblings(of: Element, belongs: Callable[[Element], bool]) -> None:
+        """Siblings that belong to the text, and headings of something kept."""
+        follows = False
+        for x in sorted(children[id(of.parent)], key=lambda x: x.first, reverse=True):
+            if x is of:
+                follows = True
+                continue
+            good = follows and x.linked < MOST_LINKS * x.size if x.name in HEADINGS else belongs(x)
+            follows = good or (follows and x.first < of.first)
             if good:
                 kept.add(id(x))
+
+    article = best
+    while article is not None and article.name not in MAIN:
+        article = article.parent
+    if article is None:
+        while best.parent is not None and best.parent.size == best.size:
+            best = best.parent  # the same text, but its siblings may hold the headline
+    while article is not None and best is not article:
+        keep_siblings(best, _in_article)
+        best = best.parent
+    if best.parent is not None:
+        keep_siblings(best, lambda x: (
+            _beside_story(x, last.get(id(x), "")) if x.name in PARAGRAPHS or (article is None and x.name not in MAIN)
+            else score(x) >= least))
     out = []
     for block in blocks:
         holder = block.holder

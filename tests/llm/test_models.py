@@ -175,6 +175,22 @@ def test_headline_and_lead_beside_the_body():
         assert main_text.main_text(page).splitlines() == ["Headline", "The lead.", *[PARAGRAPH[3:-4]] * 30]
 
 
+def test_short_parts_of_the_article_stay():
+    parts = {"<div class=intro><p>The lead.</p></div>": ["The lead."],
+             "<figure><img src=x><figcaption>A caption</figcaption></figure>": ["A caption"],
+             f"<div>{PARAGRAPH * 20}</div>": [PARAGRAPH[3:-4]] * 20,
+             "<ul><li>Eggs</li><li>Flour</li></ul>": ["Eggs", "Flour"],
+             "<div class=share-price><p>It closed at 5.</p></div>": ["It closed at 5."],
+             "<section id=social-history><h2>Life</h2><p>She sailed.</p></section>": ["Life", "She sailed."],
+             "<section><p>The end.</p></section>": ["The end."]}
+    around = '<div class="share-buttons">Tell friends.</div><div class=ad-slot>Buy this.</div>'
+    for name in ("article", "main", "div"):
+        page = f"<body><nav>Home</nav><{name}>{''.join(parts)}{around}</{name}><footer>Imprint.</footer>"
+        assert main_text.main_text(page).splitlines() == [line for lines in parts.values() for line in lines]
+    inner = f"<article><p>Lead</p><div><div>{PARAGRAPH * 20}</div><p>Short</p></div></article><div>Unmarked notice.</div>"
+    assert main_text.main_text(inner).splitlines() == ["Lead", *[PARAGRAPH[3:-4]] * 20, "Short"]
+
+
 def test_pages_keep_one_row_each(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None), (None, "v", "")],
                                   "page_id long, url string, html string").selectExpr("*", "'x' AS text")
