@@ -72,3 +72,23 @@ def cohort_retention(dim_patient: DataFrame, fct_appointments: DataFrame) -> Dat
                 .groupBy("cohort_month", months.alias("months_since")).agg(F.count(F.lit(1)).alias("attending")))
     return followed.join(sizes, "cohort_month").select(
         "cohort_month", "months_since", "cohort_size", "attending", ratio(F.col("attending"), F.col("cohort_size")).alias("retention"))
+
+
+def unusual_charges(treatments: DataFrame, k: float = 3) -> DataFrame:
+    """Treatments whose cost lies more than ``k`` quartile distances outside the
+    quartiles of their type, whatever its case.
+
+    Costs are counted in cents, which keeps the limits exact, and equal costs
+    are counted before the quartiles are taken, so a type holds one value per
+    price and not per treatment.
+    """
+    priced = treatments.where("cost IS NOT NULL").select(
+        "treatment_id", "appointment_id", "treatment_type", "cost",
+        F.lower("treatment_type").alias("kind"), (F.col("cost") * 100).cast("bigint").alias("cents"))
+    quartiles = (priced.groupBy("kind", "cents").agg(F.count(F.lit(1)).alias("n")).groupBy("kind")
+                 .agg(F.percentile("cents", [0.25, 0.75], F.col("n")).alias("q")))
+    low, high = F.col("q")[0], F.col("q")[1]
+    limits = quartiles.select(F.col("kind").alias("of"), (low - k * (high - low)).alias("low"), (high + k * (high - low)).alias("high"))
+    return (priced.join(limits, F.col("kind").eqNullSafe(F.col("of"))).where("cents < low OR cents > high")
+            .select("treatment_id", "appointment_id", "treatment_type", "cost",
+                    (F.col("low") / 100).alias("low"), (F.col("high") / 100).alias("high")))

@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestar.plans import audits, followup, history, kpis, marts, quality, staging
+from carestar.plans import audits, followup, forecast, history, kpis, marts, people, quality, staging
 from carestar.plans.marts import Star, build_star
 from carestar.plans.staging import RawTables, Staged, stage_all
 
@@ -327,6 +327,19 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return followup.cohort_retention(s.dim_patient, s.fct_appointments)
 
 
+def unusual_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return followup.unusual_charges(_lazy_staged(spark, folder).treatments)
+
+
+def duplicate_patients(spark: SparkSession, folder: str) -> DataFrame:
+    return people.duplicate_patients(_star(spark, folder).dim_patient)
+
+
+def visit_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return forecast.visit_forecast(s.fct_appointments, s.dim_doctor)
+
+
 # ------------------------------------------------------- checks and audits
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 from decimal import Decimal
 
-from carestar.plans import followup, history
+from pyspark.sql import functions as F
+
+from carestar.plans import followup, forecast, history, jobs, people
 from carestar.plans.marts import fct_billing
 from carestar.plans.staging import BILLING, PATIENTS, stage
+from tests.conftest import data_root
 
 DAYS = {n: f"2024-03-{n:02d}T06:00:00.000000+00:00" for n in range(1, 32)}
 
@@ -91,3 +95,63 @@ def test_retention_counts_a_patient_once_a_month(spark):
         "patient_id string, date_key date, status string")
     assert {tuple(r) for r in followup.cohort_retention(patients, visits).collect()} == {
         (date(2024, 1, 1), 1, 2, 2, 1.0), (date(2024, 1, 1), 12, 2, 1, 0.5)}
+
+
+def test_unusual_charges_by_type_in_any_case(spark):
+    costs = [("Scan", 10), ("SCAN", 20), ("scan", 30), ("Scan", 40), ("Scan", 78), ("Scan", 500), (None, 5), (None, 5), (None, 6), (None, 5), (None, 5), ("X", None)]
+    rows = [(f"T{i}", "A", kind, cost) for i, (kind, cost) in enumerate(costs)]
+    treatments = (spark.createDataFrame(rows, "treatment_id string, appointment_id string, treatment_type string, cost int")
+                  .withColumn("cost", F.col("cost").cast("decimal(12,2)")))
+    # Scan: quartiles 22.5 and 68.5; no type: both 5.
+    assert {(r.treatment_id, r.low, r.high) for r in followup.unusual_charges(treatments).collect()} == {
+        ("T5", -115.5, 206.5), ("T8", 5.0, 5.0)}
+    assert followup.unusual_charges(treatments, k=100).count() == 1
+
+
+def test_people_behind_several_registrations(spark):
+    # Made-up people.
+    rows = [("P1", "Ann Lee", "1990-01-01", "555-010", None, None), ("P2", "Ann Lee", "1990-01-01", None, "a@x", " "),
+            ("P3", "Ann Lee", None, None, "a@x", "I1"), ("P0", "Ann Lee", None, "no", None, "I1"), ("P0", "Ann Lee", None, "no", None, "I1"),
+            ("P4", "Ann Lee", "1991-01-01", "none", "", " "), ("P5", "Bob Ray", "1990-01-01", "555 010", "a@x", "I1"),
+            ("P6", "Bob Ray", None, "(555)010", None, None), ("P7", None, "1990-01-01", "555010", "a@x", "I1"),
+            ("P8", None, "1990-01-01", "555010", "a@x", "I1")]
+    patients = spark.createDataFrame(rows, "patient_id string, full_name string, date_of_birth string, contact_number string, "
+                                           "email string, insurance_number string")
+    assert {tuple(r) for r in people.duplicate_patients(patients).collect()} == {
+        *((p, "P0", 4) for p in ("P0", "P1", "P2", "P3")), ("P5", "P5", 2), ("P6", "P5", 2)}
+    assert people.duplicate_patients(patients.where("false")).count() == 0
+
+
+def test_forecast_follows_weekdays_and_ignores_later_visits(spark):
+    start, rows = date(2024, 1, 1), []
+    for day in range(56 + 28):
+        at = start + timedelta(day)
+        rows += [("D1", at)] * (40 if at.weekday() == 0 else 5)
+    rows += [("D2", start - timedelta(90)), ("unknown", start), ("D1", None)]
+    visits = spark.createDataFrame(rows, "doctor_id string, date_key date")
+    doctors = spark.createDataFrame([("D1", "North"), ("D2", "South")], "doctor_id string, hospital_branch string")
+    cutoff = start + timedelta(55)
+    found = forecast.visit_forecast(visits, doctors).collect()
+    assert len(found) == 3 * 28 and {r.date_key for r in found} == {cutoff + timedelta(d) for d in range(1, 29)}
+    for r in found:
+        if r.hospital_branch == "North":
+            assert r.visits == (40 if r.date_key.weekday() == 0 else 5) and abs(r.expected_visits - r.visits) < 0.5
+        else:
+            assert r.visits == 0 and (r.expected_visits == 0) >= (r.hospital_branch == "South")
+    assert abs(sum(r.expected_visits for r in found if r.hospital_branch is None) - 28 / 56) < 1e-9
+    earlier = forecast.visit_forecast(visits.where(F.col("date_key") <= F.lit(cutoff)), doctors, cutoff).collect()
+    assert {r[:3] for r in earlier} == {r[:3] for r in found}
+
+
+def test_forecast_error_against_weekday_means(spark):
+    folder = f"{data_root()}/sf0.01"
+    found = jobs.visit_forecast(spark, folder).collect()
+    cutoff = min(r.date_key for r in found) - timedelta(1)
+    star = jobs._star(spark, folder)
+    branches = {r.doctor_id: r.hospital_branch for r in star.dim_doctor.collect()}
+    means = Counter()
+    for r in star.fct_appointments.where("date_key IS NOT NULL").select("doctor_id", "date_key").collect():
+        if cutoff - timedelta(56) < r.date_key <= cutoff:
+            means[branches.get(r.doctor_id), r.date_key.weekday()] += 1 / 8
+    plain = sum((means[r.hospital_branch, r.date_key.weekday()] - r.visits) ** 2 for r in found)
+    assert sum((r.expected_visits - r.visits) ** 2 for r in found) <= 1.05 * plain
