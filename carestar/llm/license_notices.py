@@ -38,17 +38,18 @@ class Notice(NamedTuple):
 
 #: Sentences of notices and license texts, as plain words.
 NOTICES = [
-    Notice("mit", "released under the mit license", ("mit",)),
+    Notice("mit", "released under the mit license", ("mit", "license")),
     Notice("mit", "spdx license identifier mit", ("identifier mit",)),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
            "associated documentation files the software to deal in the software without restriction including without "
            "limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the "
            "software", ("hereby granted", "sublicense")),
-    Notice("isc", "released under the isc license", ("isc",)),
+    Notice("isc", "released under the isc license", ("isc", "license")),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
            "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
            ("hereby granted", "without fee")),
-    Notice("bsd", "released under the bsd license", ("bsd",)),
+    Notice("bsd", "released under the bsd license", ("bsd license",)),
+    *[Notice("bsd", f"released under the bsd {kind} license", (f"bsd {kind}",)) for kind in ("2 clause", "3 clause", "style")],
     Notice("bsd", "spdx license identifier bsd 3 clause", ("identifier bsd",)),
     Notice("bsd", "use of this source code is governed by a bsd style license", ("bsd",)),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
@@ -65,6 +66,7 @@ NOTICES = [
         Notice(f"gpl-{v}", f"licensed under the gnu general public license version {v}",
                ("gnu general public", f"version {v}")),
         Notice(f"gpl-{v}", f"licensed under the gnu general public license v{v}", ("gnu general public", f"v{v}")),
+        Notice(f"gpl-{v}", f"licensed under the gnu general public license v {v}", ("gnu general public", f"v {v}")),
         Notice(f"gpl-{v}", f"under gpl version {v}", ("gpl", f"version {v}")),
         Notice(f"gpl-{v}", f"under gpl v{v}", (f"gpl v{v}",)),
         Notice(f"gpl-{v}", f"under gplv{v}", (f"gplv{v}",)),
@@ -87,8 +89,8 @@ NOTICES = [
 #: Share of a template's words that a block must hold.
 CONTAINMENT = 0.8
 #: A block is a sentence or a paragraph, over as many lines as it takes.  Lines
-#: with only the marks of a comment are blank.
-BETWEEN_BLOCKS = r"\n[ \t\r*#/;%-]*\n|(?<=[.!?])\s"
+#: with only the marks of a comment are blank.  The "v." of a version ends no sentence.
+BETWEEN_BLOCKS = r"\n[ \t\r*#/;%-]*\n|(?<=[.!?])(?<!\b[vV]\.)\s"
 #: The words of a notice lie at most its own length and so many words from its name.
 OTHER_WORDS = 10
 

@@ -182,3 +182,12 @@ def test_empty_tables(spark, docs):
                    sharding.assign_shards(none.select("doc_id"), "doc_id")):
         assert result.count() == 0
     assert not decontamination.contamination(docs, benchmark).where("contaminated").count()
+
+
+def test_words_that_are_no_license_names(spark):
+    # Made-up notices.
+    expected = {"It was released under the MIT Press imprint.": "", "It was released under the BSD rules and license.": "",
+                "This is released under an MIT license.": "mit", "Released under the BSD 3-Clause license.": "bsd",
+                "Licensed under the GNU General Public License, v. 3.": "gpl-3"}
+    found = rows_by_id(license_notices.license_notices(table(spark, dict(enumerate(expected)))))
+    assert [found[k].labels for k in range(len(expected))] == list(expected.values())
