@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.operators.lookup import star_join
+from carestar.session import fresh_run_dir
 
 DECIDED = ("Completed", "No-show")
 SCORED = (*DECIDED, "Scheduled")
@@ -67,6 +68,10 @@ def no_show_risk(fct_appointments: DataFrame, dim_patient: DataFrame, dim_doctor
     the cutoff on takes part in learning, so a visit's own status can't change
     its score.  Without visits of both outcomes to learn from, every score is
     the share of missed ones, or a half when there are none at all.
+
+    The model is saved below the shared checkpoint folder and scores as loaded
+    from there: a model just trained also holds the session, which can't be sent
+    to tasks once the session has observed a query's metrics.
     """
     keys = ["appointment_id", "patient_id", "date_key", "status"]
     if cutoff is None:
@@ -83,8 +88,9 @@ def no_show_risk(fct_appointments: DataFrame, dim_patient: DataFrame, dim_doctor
     share = missed / visits
     learned = _with_features(decided.join(earlier.where("date_key IS NOT NULL"), ["patient_id", "date_key"], "left"), dim_patient, dim_doctor, share)
     totals = earlier.where("date_key IS NULL").drop("date_key")
-    model = Pipeline(stages=[
+    path = fresh_run_dir(learned.sparkSession, "no_show_model")
+    Pipeline(stages=[
         FeatureHasher(inputCols=[*CATEGORIES, *NUMBERS], outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(labelCol="is_no_show", regParam=PENALTY)]).fit(learned)
-    chances = model.transform(_with_features(scored.join(totals, "patient_id", "left"), dim_patient, dim_doctor, share))
+        LogisticRegression(labelCol="is_no_show", regParam=PENALTY)]).fit(learned).save(path)
+    chances = PipelineModel.load(path).transform(_with_features(scored.join(totals, "patient_id", "left"), dim_patient, dim_doctor, share))
     return chances.select(*keys, vector_to_array("probability")[1].alias("no_show_risk"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from carestar.plans import jobs
@@ -50,6 +51,13 @@ def test_own_status_does_not_change_a_score(clinic):
     assert {r.appointment_id: r.no_show_risk for r in no_show_risk(missed, *dims).collect()} == pytest.approx(scheduled)
 
 
+def test_scores_in_a_session_that_observed_metrics(clinic):
+    visits, *dims = clinic
+    seen = Observation("visits")
+    visits.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == visits.count() and no_show_risk(visits, *dims).where("no_show_risk BETWEEN 0 AND 1").count() == 4
+
+
 def test_nothing_to_learn_from(clinic):
     visits, *dims = clinic
     assert {r.no_show_risk for r in no_show_risk(visits, *dims, cutoff=date(2020, 1, 1)).collect()} == {0.5}
