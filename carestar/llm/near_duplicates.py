@@ -33,6 +33,8 @@ RING = 1 << 16
 LIKELY = 0.6
 #: Documents that are compared with as many others at once.
 BLOCK = 200
+#: Shingles that a block of long documents holds, about.
+BLOCK_SHINGLES = 250_000
 
 _rng = np.random.default_rng(7919)
 _SCATTER = _rng.permutation(RING)
@@ -113,7 +115,7 @@ def block_links(left: list[dict], right: list[dict]) -> list[tuple[int, int]]:
             a, b = root(own["component"]), root(right[k]["component"])
             if a != b and similar(shingles, sets[k]):
                 parent[a] = b
-                links.append((own["doc_id"], right[k]["doc_id"]))
+                links.append((own["component"], right[k]["component"]))
     return links
 
 
@@ -137,7 +139,7 @@ def _keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         sets = zip(batch.column("left"), batch.column("right"))
         keep = [similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
                 for x, y in sets]
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["doc_id", "leader", "met"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _close_sizes(a: str, b: str) -> Column:
@@ -145,65 +147,77 @@ def _close_sizes(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= SIMILARITY_PERCENT * F.greatest(a, b)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The candidate pairs (a, b) whose full sets are similar enough."""
-    sets = sets.select("doc_id", "shingles")
-    return (pairs.join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "right"}), "b")
-            .join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "left"}), "a")
-            .select("a", "b", "left", "right").mapInArrow(_keep_similar, "a long, b long"))
-
-
-def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Bucket members with the components that the new links join."""
-    of = members.select("doc_id", "component").distinct()
-    ends = (links.join(of.withColumnsRenamed({"doc_id": "a", "component": "x"}), "a")
-            .join(of.withColumnsRenamed({"doc_id": "b", "component": "y"}), "b")
-            .select(F.col("x").alias("a"), F.col("y").alias("b")))
-    joined = (connected_components(ends)
-              .select(F.col("node").alias("component"), F.col("component").alias("now")))
-    return checkpointed(members.join(joined, "component", "left")
-                        .select("band", "doc_id", "size", "met", F.coalesce("now", "component").alias("component")))
+def _led(members: DataFrame) -> DataFrame:
+    """Each document with the leaders of its buckets: doc_id, size, leader, leader_size, met.
 
-
-def _leader_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Each member of a bucket with the bucket's leader, unless they are joined already."""
+    A bucket is led by the member that meets most others in all its buckets;
+    the original of a group of edited copies is nearer to them than they are
+    to each other, and so leads.  Documents that share a bucket share its leader.
+    """
+    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    members = members.join(met, "doc_id")
+    order = F.struct((-F.col("met")).alias("met"), "doc_id", "size")
+    leaders = members.groupBy("band").agg(F.min(order).alias("lead"))
     return (members.join(leaders, "band")
-            .where((F.col("component") != F.col("lead.component")) & _close_sizes("size", "lead.size"))
-            .select(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).distinct())
+            .select("doc_id", "size", F.col("lead.doc_id").alias("leader"), F.col("lead.size").alias("leader_size"),
+                    (-F.col("lead.met")).alias("met"))
+            .where("doc_id != leader").distinct())
 
 
-def _leaders(members: DataFrame) -> DataFrame:
-    """The member of each bucket that meets most others in all its buckets;
-    the original of a group of edited copies is nearer to them than they are
-    to each other, and so leads."""
-    order = F.struct((-F.col("met")).alias("met"), "doc_id", "size", "component")
-    return members.groupBy("band").agg(F.min(order).alias("lead"))
+def _leader_links(led: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents whose full sets are similar enough to those of their leaders."""
+    sets = sets.select("doc_id", "shingles")
+    return (led.where(_close_sizes("size", "leader_size")).select("doc_id", "leader", "met")
+            .join(sets.withColumnsRenamed({"doc_id": "leader", "shingles": "right"}), "leader")
+            .join(sets.withColumnRenamed("shingles", "left"), "doc_id")
+            .select("doc_id", "leader", "met", "left", "right")
+            .mapInArrow(_keep_similar, "doc_id long, leader long, met long"))
 
 
-def _open_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between components that still meet in some bucket.
+def _open_links(led: DataFrame, heads: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between the heads of documents that have a leader in common.
 
-    Documents that such buckets connect form a group.  Groups are cut into
-    blocks, and blocks are compared with each other, so no task holds a whole
-    group and each set is sent once for each block that it meets.
+    The followers of a leader are cut into blocks, and blocks are compared with
+    each other, so no task holds all of them.  A head with many followers gets
+    blocks of its own, which aren't compared with each other.
     """
-    unsettled = (members.groupBy("band").agg(F.min("doc_id").alias("a"), F.min("component").alias("low"),
-                                             F.max("component").alias("high"))
-                 .where("low < high").select("band", "a"))
-    groups = checkpointed(connected_components(
-        members.join(unsettled, "band").select("a", F.col("doc_id").alias("b")).distinct()))
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    placed = groups.join(sizes, "component").select(
-        F.col("component").alias("group"), F.col("node").alias("doc_id"), F.pmod(F.xxhash64("node"), "parts").alias("part"))
-    own = members.select("doc_id", "component").distinct()
+    placed = (led.select("leader", "doc_id", "size").join(heads, "doc_id", "left")
+              .withColumn("component", F.coalesce("head", "doc_id")).drop("head"))
+    counts = checkpointed(placed.groupBy("leader", "component").agg(F.count("*").alias("n"), F.sum("size").alias("shingles")))
+    mixed = counts.groupBy("leader").agg(F.count("*").alias("heads")).where("heads > 1").select("leader")
+    large = F.when(F.col("n") >= BLOCK, F.col("component"))
+    counts = counts.join(mixed, "leader").withColumn("alone", large)
+    parts = counts.groupBy("leader", "alone").agg(
+        F.ceil(F.greatest(F.sum("n") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)).alias("parts"))
+    cut = (counts.alias("c").join(parts.alias("p"), (F.col("c.leader") == F.col("p.leader")) & F.col("c.alone").eqNullSafe(F.col("p.alone")))
+           .select("c.leader", "c.component", "c.alone", "p.parts"))
     blocks = checkpointed(
-        placed.join(own, "doc_id").join(sets, "doc_id").groupBy("group", "part")
-        .agg(F.collect_list(F.struct("doc_id", "component", "coordinates", "shingles")).alias("block")))
-    others = blocks.select("group", F.col("part").alias("other_part"), F.col("block").alias("other"))
-    return (blocks.join(others, "group").where("part <= other_part")
+        placed.join(cut, ["leader", "component"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+        .join(sets, "doc_id").groupBy("leader", "alone", "part")
+        .agg(F.collect_list(F.struct("component", "coordinates", "shingles")).alias("block"))
+        .withColumn("number", F.monotonically_increasing_id()))
+    others = blocks.select("leader", F.col("alone").alias("other_alone"), F.col("number").alias("other_number"), F.col("block").alias("other"))
+    return (blocks.join(others, "leader").where("number <= other_number AND (alone = other_alone) IS NOT TRUE")
             .select("block", "other").mapInArrow(_compare_blocks, "a long, b long"))
 
 
+def _joined(links: DataFrame, heads: DataFrame, open_links: DataFrame) -> DataFrame:
+    """(doc_id, component) for every linked document; the component is its smallest one.
+
+    Only heads take part in the search for components: documents follow theirs.
+    """
+    follows = links.join(heads, "doc_id")
+    between = follows.where("leader != head").select(F.col("head").alias("a"), F.col("leader").alias("b"))
+    leading = heads.join(links.select(F.col("leader").alias("doc_id")).distinct(), "doc_id").select(
+        F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    found = connected_components(between.union(leading).union(open_links)).select(F.col("node").alias("head"), F.col("component").alias("root"))
+    leaders = links.select("leader", "leader").union(open_links.select("a", "a")).union(open_links.select("b", "b"))
+    rooted = checkpointed(heads.union(leaders).distinct().join(found, "head", "left")
+                          .select("doc_id", F.coalesce("root", "head").alias("root")).distinct())
+    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component"))
+    return rooted.join(smallest, "root").select("doc_id", "component")
+
+
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -216,10 +230,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
     Equal sets are folded into one representative before banding, so a group
     of exact copies costs one row.  In a bucket, members are first compared
-    with one leader, not with each other.  Members that are in different
-    components after two leaders are compared in blocks, by signature and then
-    in full, which settles every candidate link; only links that join
-    components leave a task.
+    with one leader, not with each other.  Followers of a leader that this
+    leaves apart are compared in blocks, by signature and then in full, which
+    settles every candidate link; only links that join components leave a task.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     sketches = checkpointed(docs.mapInArrow(
@@ -230,18 +243,15 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
              F.first("bands").alias("bands")))
     banded = classes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc_id"), "size")
     crowded = (banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
-    members = checkpointed(banded.join(crowded, "band").withColumn("component", F.col("doc_id")))
-    wanted = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    members = members.join(wanted, "doc_id").drop("n")
-    sets = checkpointed(docs.join(wanted.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
+    members = checkpointed(banded.join(crowded, "band"))
+    led = checkpointed(_led(members))
+    sets = checkpointed(docs.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
                         .mapInArrow(_sets, "doc_id long, shingles binary, coordinates binary"))
 
-    members = _merged(members, _confirmed(_leader_pairs(members, _leaders(members)), sets))
-    outside = members.join(_leaders(members), "band").where("component != lead.component").select(members["*"])
-    members = _merged(members, _confirmed(_leader_pairs(members, _leaders(outside)), sets))
-    members = _merged(members, _open_links(members, sets))
+    links = checkpointed(_leader_links(led, sets))
+    heads = checkpointed(links.groupBy("doc_id").agg(F.max_by("leader", F.struct("met", -F.col("leader"))).alias("head")))
+    found = _joined(links, heads, checkpointed(_open_links(led, heads, sets))).withColumnRenamed("doc_id", "first_id")
 
-    found = members.select(F.col("doc_id").alias("first_id"), "component").distinct()
     of_class = (classes.select("digest", "first_id").join(found, "first_id", "left")
                 .select("digest", F.coalesce("component", "first_id").alias("component")))
     full, empty = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
