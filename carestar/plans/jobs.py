@@ -464,16 +464,16 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_in_place(spark: SparkSession, folder: str, newest_day: str | None = None) -> DataFrame:
     """Publish the marts as of the day before the newest loads, refresh them where
     they stand with these loads, check them, and return what changed in each."""
-    from carestar.plans.pipeline import RefreshFailed, latest_load_day, publish_staging, refresh_marts, run_checks, show_raw_loads
+    from carestar.plans.pipeline import RefreshFailed, latest_load_day, publish_staging, refresh_marts, refreshed_marts, run_checks, show_raw_loads
     wh = _warehouse(spark)
     day = newest_day or latest_load_day(_raw(spark, folder))
     show_raw_loads(wh, folder, day, inclusive=False)
     publish_staging(wh)
     refresh_marts(wh)
     show_raw_loads(wh, folder, day)
-    changes = refresh_marts(wh)
+    changes, staged = refreshed_marts(wh)
     try:
-        run_checks(wh)
+        run_checks(wh, staged)
     except RefreshFailed as failure:
         _log.warning("the refreshed marts are published, but %s", failure)
     return changes

@@ -12,6 +12,7 @@ import datetime as dt
 import logging
 from collections.abc import Iterable
 from datetime import timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,12 +160,15 @@ def row_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
     """One row: rows_before, rows_after, added and removed.
 
     Rows pair off one to one when all their columns agree, NULL with NULL, so
-    copies count.  Each task first counts its own copies.
+    copies count.  They are compared by a 128-bit digest, which is shorter
+    than the rows, and each task first counts its own copies.
     """
-    sides = after.withColumn("_side", F.lit(1))
+    # JSON leaves out a NULL's column, so no two different rows have the same text.
+    row = F.unhex(F.md5(F.to_json(F.struct(*after.columns)))).alias("row")
+    sides = after.select(row, F.lit(1).alias("side"))
     if before is not None:
-        sides = sides.unionByName(before.withColumn("_side", F.lit(-1)))
-    counted = sides.groupBy(*after.columns).agg(F.count_if(F.col("_side") < 0).alias("old"), F.count_if(F.col("_side") > 0).alias("new"))
+        sides = sides.unionByName(before.select(row, F.lit(-1).alias("side")))
+    counted = sides.groupBy("row").agg(F.count_if(F.col("side") < 0).alias("old"), F.count_if(F.col("side") > 0).alias("new"))
     more = F.col("new") - F.col("old")
     figures = {"rows_before": F.col("old"), "rows_after": F.col("new"), "added": F.greatest(more, F.lit(0)), "removed": F.greatest(-more, F.lit(0))}
     return counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in figures.items()])
@@ -173,15 +177,22 @@ def row_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
 def refresh_marts(wh: Warehouse, as_of: dt.date | str | None = None) -> DataFrame:
     """Rebuild the marts from the published staging views in place of those that
     stand there; returns table_name, rows_before, rows_after, added and removed."""
+    return refreshed_marts(wh, as_of)[0]
+
+
+def refreshed_marts(wh: Warehouse, as_of: dt.date | str | None = None) -> tuple[DataFrame, Staged]:
+    """What ``refresh_marts`` does and returns, with the staged rows that the marts were built from."""
     earlier = {name: wh.written_version("analytics", name) for name in MART_NAMES}
-    _build_marts(wh, Staged(**{n: wh.table("staging", e.model) for n, e in ENTITIES.items()}), as_of)
-    changes = None
-    for name, location in earlier.items():
-        before = wh.spark.read.parquet(location) if location else None
-        change = row_changes(before, wh.table("analytics", name)).select(F.lit(name).alias("table_name"), "*")
-        changes = change if changes is None else changes.unionByName(change)
+    counts, staged = _build_marts(wh, Staged(**{n: wh.table("staging", e.model) for n, e in ENTITIES.items()}), as_of)
+    # All rows of a mart that is new are added ones.
+    rows = [(name, 0, n, n, 0) for name, n in counts if not earlier[name]]
+    changes = [row_changes(wh.spark.read.parquet(location), wh.table("analytics", name)).select(F.lit(name).alias("table_name"), "*")
+               for name, location in earlier.items() if location]
+    if changes:
+        rows += reduce(DataFrame.unionByName, changes).collect()
     # One row per mart, kept so that later refreshes don't change it.
-    return wh.spark.createDataFrame(changes.collect(), changes.schema)
+    return wh.spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_after bigint, added bigint, removed bigint"), staged
 
 
 def published_star(wh: Warehouse):

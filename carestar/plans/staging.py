@@ -216,7 +216,7 @@ def snapshot_staged(spark: SparkSession, staged: Staged, folder: str) -> Staged:
 
     def write(item: tuple[str, DataFrame]) -> str:
         name, df = item
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}", compression="zstd")
         return name
 
     # The five writes are independent jobs; submitting them together lets

@@ -138,7 +138,7 @@ class Warehouse:
         during the write, so the data is read once."""
         location = f"{self.root}/{layer}/{name}/v={run_token()}"
         obs = Observation(f"rows_{layer}_{name}_{run_token()}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location, compression="zstd")
         return location, int(obs.get["rows"]), df.schema
 
     def publish_table(self, df: DataFrame, layer: str, name: str) -> int:

@@ -35,6 +35,12 @@ def test_changes_pair_copies_off(spark):
     assert tuple(row_changes(before, after.where("false")).first()) == (6, 0, 0, 6)
 
 
+def test_changes_shuffle_digests_not_rows(spark):
+    rows = spark.range(2000).select("id", F.repeat(F.sha2(F.col("id").cast("string"), 256), 50).alias("wide"))
+    plan = row_changes(rows, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [row" in plan and "Aggregate [id" not in plan
+
+
 @pytest.mark.parametrize("sample", ["sf001", "odd"])
 def test_marts_are_refreshed_where_they_stand(spark, shared_warehouse, request, sample):
     folder = request.getfixturevalue(sample)
