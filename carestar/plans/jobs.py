@@ -484,9 +484,11 @@ def anonymised_release(spark: SparkSession, folder: str, secret: bytes | None =
     the released bills.  Releases share codes when they share the secret; without
     one, a new one is drawn and forgotten."""
     from secrets import token_bytes
-    from carestar.plans.release import released_marts
-    wh = _warehouse(spark)
-    wh.publish_tables(released_marts(_star(spark, folder), secret or token_bytes(32)), "release")
+    from carestar.plans.release import MARTS, released_calendar, released_marts
+    wh, dated = _warehouse(spark), [name for name in MARTS if name != "dim_date"]
+    with wh.step():
+        wh.publish_tables(released_marts(_star(spark, folder), secret or token_bytes(32), dated), "release")
+        wh.publish_table(released_calendar({name: wh.table("release", name) for name in dated}), "release", "dim_date")
     return wh.table("release", "fct_billing").select(
         "bill_code", "patient_code", "treatment_code", "date_key", "amount", "payment_method", "payment_status")
 

@@ -7,11 +7,14 @@ tables still join.  Without the secret, nobody can find an id's code by trying.
 from __future__ import annotations
 
 import hmac
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.plans.marts import dim_date
+
 #: Personal details that a release leaves out, by mart.
 LEFT_OUT = {
     "dim_patient": ("first_name", "last_name", "full_name", "contact_number", "address", "email", "insurance_number"),
@@ -35,12 +38,12 @@ def coder(secret: bytes):
     return code
 
 
-def released_marts(star, secret: bytes) -> dict[str, DataFrame]:
-    """The six marts with codes for ids, the year for a date of birth and no other personal details."""
+def released_marts(star, secret: bytes, names: Iterable[str] = MARTS) -> dict[str, DataFrame]:
+    """The marts, all six by default, with codes for ids, the year for a date of birth and no other personal details."""
     if not secret:
         raise ValueError("a release needs a secret")
     code, released = coder(secret), {}
-    for name in MARTS:
+    for name in names:
         df = getattr(star, name)
         columns = []
         for c in df.columns:
@@ -52,3 +55,9 @@ def released_marts(star, secret: bytes) -> dict[str, DataFrame]:
                 columns.append(F.col(c))
         released[name] = df.select(*columns)
     return released
+
+
+def released_calendar(release: dict[str, DataFrame]) -> DataFrame:
+    """The date dimension of the other five released marts, which hold all of its dates."""
+    dates = {"fct_appointments": "appointment_date", "fct_treatments": "treatment_date", "fct_billing": "bill_date"}
+    return dim_date(*[release[name].withColumnRenamed("date_key", c) for name, c in dates.items()], release["dim_patient"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carestar.plans import jobs
 from carestar.plans.pipeline import MART_NAMES, row_changes
-from carestar.plans.release import CODES, LEFT_OUT, released_marts
+from carestar.plans.release import CODES, LEFT_OUT, released_calendar, released_marts
 from carestar.sources.layers import Warehouse
 from tests.compare import spark_rows
 
@@ -115,6 +115,14 @@ def test_release_has_equal_codes_and_no_personal_details(spark, odd):
         released_marts(star, b"")
 
 
+def test_released_calendar_needs_no_staged_rows(spark, odd):
+    star = jobs._star(spark, odd)
+    release = {name: df.localCheckpoint() for name, df in released_marts(star, b"made up for this test", [m for m in MART_NAMES if m != "dim_date"]).items()}
+    calendar = released_calendar(release)
+    assert "Window" not in calendar._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(calendar.collect()) == sorted(star.dim_date.collect())
+
+
 def test_released_bills_add_up_per_patient(spark, shared_warehouse, sf001):
     bills = jobs.anonymised_release(spark, sf001, secret=b"made up for this test")
     original = jobs._star(spark, sf001).fct_billing
