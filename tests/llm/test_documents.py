@@ -61,6 +61,19 @@ def test_large_group_of_edited_copies_is_one_component(spark):
     assert {r.component_id for r in found.values()} == {0}
 
 
+def test_near_duplicates_need_few_jobs(spark):
+    """The driver keeps a record of every job's tasks."""
+    import random
+    rng = random.Random(6)
+    base = words(rng, 60)
+    texts = {k: " ".join([*base[:60 - k % 20], *words(rng, k % 20)]) for k in range(120)}
+    spark.sparkContext.setJobGroup("near duplicates", "count the jobs")
+    near_duplicates.near_duplicate_components(table(spark, texts)).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("near duplicates")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 100, len(jobs)
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     first: dict[tuple, int] = {}
     split = {k: spaced(t) for k, t in texts.items()}
