@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.llm.storage import checkpointed
+from carestar.llm.storage import checkpointed, shuffle_joined
 
 
 #: Links that a task holds at once.
@@ -64,13 +64,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = checkpointed(both.groupBy("node").agg(F.min("other").alias("least"))
                           .select("node", F.least("node", "least").alias("component")))
     while True:
-        near = (both.join(labels.withColumnRenamed("node", "other"), "other")
+        near = (shuffle_joined(both, labels.withColumnRenamed("node", "other"), "other")
                 .groupBy("node").agg(F.min("component").alias("near")))
-        stepped = (labels.join(near, "node")
+        stepped = (shuffle_joined(labels, near, "node")
                    .select("node", "component", F.least("component", "near").alias("step")))
         jump = labels.select(F.col("node").alias("step"), F.col("component").alias("beyond"))
         moved = checkpointed(
-            stepped.join(jump, "step", "left")
+            shuffle_joined(stepped, jump, "step", "left")
             .select("node", F.least("step", "beyond").alias("component"),
                     (F.least("step", "beyond") < F.col("component")).alias("moved")))
         labels = moved.select("node", "component")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.components import connected_components
-from carestar.llm.storage import checkpointed
+from carestar.llm.storage import checkpointed, shuffle_joined
 from carestar.llm.words import mix, run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -155,10 +155,10 @@ def _led(members: DataFrame) -> DataFrame:
     to each other, and so leads.  Documents that share a bucket share its leader.
     """
     met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    members = members.join(met, "doc_id")
+    members = shuffle_joined(members, met, "doc_id")
     order = F.struct((-F.col("met")).alias("met"), "doc_id", "size")
     leaders = members.groupBy("band").agg(F.min(order).alias("lead"))
-    return (members.join(leaders, "band")
+    return (shuffle_joined(members, leaders, "band")
             .select("doc_id", "size", F.col("lead.doc_id").alias("leader"), F.col("lead.size").alias("leader_size"),
                     (-F.col("lead.met")).alias("met"))
             .where("doc_id != leader").distinct())
@@ -167,9 +167,9 @@ def _led(members: DataFrame) -> DataFrame:
 def _leader_links(led: DataFrame, sets: DataFrame) -> DataFrame:
     """The documents whose full sets are similar enough to those of their leaders."""
     sets = sets.select("doc_id", "shingles")
-    return (led.where(_close_sizes("size", "leader_size")).select("doc_id", "leader", "met")
-            .join(sets.withColumnsRenamed({"doc_id": "leader", "shingles": "right"}), "leader")
-            .join(sets.withColumnRenamed("shingles", "left"), "doc_id")
+    close = led.where(_close_sizes("size", "leader_size")).select("doc_id", "leader", "met")
+    of_leader = shuffle_joined(close, sets.withColumnsRenamed({"doc_id": "leader", "shingles": "right"}), "leader")
+    return (shuffle_joined(of_leader, sets.withColumnRenamed("shingles", "left"), "doc_id")
             .select("doc_id", "leader", "met", "left", "right")
             .mapInArrow(_keep_similar, "doc_id long, leader long, met long"))
 
@@ -181,23 +181,24 @@ def _open_links(led: DataFrame, heads: DataFrame, sets: DataFrame) -> DataFrame:
     each other, so no task holds all of them.  A head with many followers gets
     blocks of its own, which aren't compared with each other.
     """
-    placed = (led.select("leader", "doc_id", "size").join(heads, "doc_id", "left")
+    placed = (shuffle_joined(led.select("leader", "doc_id", "size"), heads, "doc_id", "left")
               .withColumn("component", F.coalesce("head", "doc_id")).drop("head"))
     counts = checkpointed(placed.groupBy("leader", "component").agg(F.count("*").alias("n"), F.sum("size").alias("shingles")))
     mixed = counts.groupBy("leader").agg(F.count("*").alias("heads")).where("heads > 1").select("leader")
     large = F.when(F.col("n") >= BLOCK, F.col("component"))
-    counts = counts.join(mixed, "leader").withColumn("alone", large)
+    counts = shuffle_joined(counts, mixed, "leader").withColumn("alone", large)
     parts = counts.groupBy("leader", "alone").agg(
         F.ceil(F.greatest(F.sum("n") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)).alias("parts"))
-    cut = (counts.alias("c").join(parts.alias("p"), (F.col("c.leader") == F.col("p.leader")) & F.col("c.alone").eqNullSafe(F.col("p.alone")))
+    same = (F.col("c.leader") == F.col("p.leader")) & F.col("c.alone").eqNullSafe(F.col("p.alone"))
+    cut = (shuffle_joined(counts.alias("c"), parts.alias("p"), same)
            .select("c.leader", "c.component", "c.alone", "p.parts"))
+    dealt = shuffle_joined(placed, cut, ["leader", "component"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
     blocks = checkpointed(
-        placed.join(cut, ["leader", "component"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-        .join(sets, "doc_id").groupBy("leader", "alone", "part")
+        shuffle_joined(dealt, sets, "doc_id").groupBy("leader", "alone", "part")
         .agg(F.collect_list(F.struct("component", "coordinates", "shingles")).alias("block"))
         .withColumn("number", F.monotonically_increasing_id()))
     others = blocks.select("leader", F.col("alone").alias("other_alone"), F.col("number").alias("other_number"), F.col("block").alias("other"))
-    return (blocks.join(others, "leader").where("number <= other_number AND (alone = other_alone) IS NOT TRUE")
+    return (shuffle_joined(blocks, others, "leader").where("number <= other_number AND (alone = other_alone) IS NOT TRUE")
             .select("block", "other").mapInArrow(_compare_blocks, "a long, b long"))
 
 
@@ -206,16 +207,16 @@ def _joined(links: DataFrame, heads: DataFrame, open_links: DataFrame) -> DataFr
 
     Only heads take part in the search for components: documents follow theirs.
     """
-    follows = links.join(heads, "doc_id")
+    follows = shuffle_joined(links, heads, "doc_id")
     between = follows.where("leader != head").select(F.col("head").alias("a"), F.col("leader").alias("b"))
-    leading = heads.join(links.select(F.col("leader").alias("doc_id")).distinct(), "doc_id").select(
+    leading = shuffle_joined(heads, links.select(F.col("leader").alias("doc_id")).distinct(), "doc_id").select(
         F.col("doc_id").alias("a"), F.col("head").alias("b"))
     found = connected_components(between.union(leading).union(open_links)).select(F.col("node").alias("head"), F.col("component").alias("root"))
     leaders = links.select("leader", "leader").union(open_links.select("a", "a")).union(open_links.select("b", "b"))
-    rooted = checkpointed(heads.union(leaders).distinct().join(found, "head", "left")
+    rooted = checkpointed(shuffle_joined(heads.union(leaders).distinct(), found, "head", "left")
                           .select("doc_id", F.coalesce("root", "head").alias("root")).distinct())
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component"))
-    return rooted.join(smallest, "root").select("doc_id", "component")
+    return shuffle_joined(rooted, smallest, "root").select("doc_id", "component")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -243,19 +244,19 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
              F.first("bands").alias("bands")))
     banded = classes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc_id"), "size")
     crowded = (banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
-    members = checkpointed(banded.join(crowded, "band"))
+    members = checkpointed(shuffle_joined(banded, crowded, "band"))
     led = checkpointed(_led(members))
-    sets = checkpointed(docs.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    sets = checkpointed(shuffle_joined(docs, members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
                         .mapInArrow(_sets, "doc_id long, shingles binary, coordinates binary"))
 
     links = checkpointed(_leader_links(led, sets))
     heads = checkpointed(links.groupBy("doc_id").agg(F.max_by("leader", F.struct("met", -F.col("leader"))).alias("head")))
     found = _joined(links, heads, checkpointed(_open_links(led, heads, sets))).withColumnRenamed("doc_id", "first_id")
 
-    of_class = (classes.select("digest", "first_id").join(found, "first_id", "left")
+    of_class = (shuffle_joined(classes.select("digest", "first_id"), found, "first_id", "left")
                 .select("digest", F.coalesce("component", "first_id").alias("component")))
     full, empty = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
-    rows = (full.join(of_class, "digest").select("doc_id", "n_shingles", "component")
+    rows = (shuffle_joined(full, of_class, "digest").select("doc_id", "n_shingles", "component")
             .union(empty.select("doc_id", "n_shingles", "doc_id")))
     return rows.select("doc_id", "n_shingles", F.col("component").alias("component_id"),
                        (F.col("doc_id") == F.col("component")).alias("kept"))

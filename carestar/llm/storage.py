@@ -1,11 +1,11 @@
-"""Intermediate results that outlive a lost executor."""
+"""Intermediate results that outlive a lost executor, and joins that spare the driver."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -25,3 +25,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
             folder = tempfile.mkdtemp(prefix="run-")
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def shuffle_joined(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """``left.join(right, on, how)`` for sides that both grow with the input.
+
+    A broadcast would gather one side in the driver's memory, and a plan with
+    several of them holds all at once.
+    """
+    return left.join(right.hint("merge"), on, how)

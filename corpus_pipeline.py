@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm import decontamination, near_duplicates, repeated_passages, subword_pieces, toxicity
+from carestar.llm.storage import shuffle_joined
 from carestar.session import fresh_run_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -20,7 +21,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose doc_id isn't rejected; those without one stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    return shuffle_joined(docs, rejected.select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

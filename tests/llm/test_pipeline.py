@@ -19,6 +19,21 @@ def test_cut_texts_keep_their_lines(spark, scratch):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_near_duplicates_are_dropped_without_a_broadcast(spark, scratch):
+    """What is broadcast goes through the driver's memory, and here it grows with the documents."""
+    rng = random.Random(4)
+    base = words(rng, 60)
+    texts = {k: " ".join([*base[:60 - k % 20], *words(rng, k % 20)]) for k in range(60)} | {60: " ".join(words(rng, 60)), 61: None}
+    docs = spark.createDataFrame([(k, t, None, "web", len(t or "")) for k, t in texts.items()],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {0, 60, 61} <= kept and not kept & {1, 2, 20, 40}
+
+
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, scratch):
     # Made-up texts: "grubface" stands for an insult.
     rng = random.Random(8)
